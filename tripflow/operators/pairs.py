@@ -141,3 +141,33 @@ def pair_totals(
 def pair_distance(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Total km per pair over rides whose two stations are both known."""
     return pair_totals(trips, stations, on_unknown="drop").select(*TRIP_KEYS, "total_km")
+
+
+def with_ride_km(
+    rides: DataFrame,
+    points: DataFrame,
+    km_col: str = "km",
+    max_broadcast_rows: int = 2_000_000,
+) -> DataFrame:
+    """Add the geodesic km of each ride, null when a station id is null or unknown.
+
+    The distance is taken once per distinct ridden pair, not once per ride: the
+    pairs are found with a partial aggregation, measured, and joined back. The
+    pair table has at most n^2 rows for n known stations; when that bound is
+    within ``max_broadcast_rows`` it is broadcast, so the rides are never
+    shuffled for the join.
+    """
+    both = F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
+    ridden = rides.where(both).select(*TRIP_KEYS).distinct()
+    n = points.count()
+    pair_km = with_pair_km(ridden, points, on_unknown="drop").select(
+        F.col("start_station_id").alias("_ps"), F.col("end_station_id").alias("_pe"), F.col("km").alias(km_col)
+    )
+    if n * n <= max_broadcast_rows:
+        pair_km = F.broadcast(pair_km)
+    joined = rides.join(
+        pair_km,
+        (rides["start_station_id"] == pair_km["_ps"]) & (rides["end_station_id"] == pair_km["_pe"]),
+        "left",
+    )
+    return joined.drop("_ps", "_pe")
