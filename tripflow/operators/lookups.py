@@ -26,6 +26,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread_for_compute(df: DataFrame) -> DataFrame:
+    """Spread a small but CPU-heavy table over all cores before an expensive expression.
+
+    Adaptive execution merges small shuffle outputs into one partition, which
+    would evaluate every distance in a single task. A round-robin repartition to
+    the cluster's parallelism keeps the work spread; the tables passed here are
+    bounded by the number of station pairs, so the extra shuffle is cheap.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def attach_points(
     df: DataFrame,
     points: DataFrame,

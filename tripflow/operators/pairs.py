@@ -30,7 +30,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.lookups import attach_points, point_distance_km
+from tripflow.operators.lookups import attach_points, point_distance_km, spread_for_compute
 from tripflow.sources.stations import station_points
 from tripflow.sources.tables import TRIP_KEYS, as_trips
 
@@ -71,10 +71,10 @@ def with_pair_km(pairs: DataFrame, points: DataFrame, on_unknown: OnUnknown = "z
     ``"drop"`` removes them (an inner join on both ends).
     """
     if on_unknown == "drop":
-        joined = attach_points(pairs, points, "inner")
+        joined = spread_for_compute(attach_points(pairs, points, "inner"))
         km = point_distance_km()
     elif on_unknown == "zero":
-        joined = attach_points(pairs, points, "left")
+        joined = spread_for_compute(attach_points(pairs, points, "left"))
         km = F.coalesce(point_distance_km(), F.lit(0.0))
     else:
         raise ValueError(f"on_unknown must be 'zero' or 'drop', not {on_unknown!r}")
@@ -104,12 +104,16 @@ def count_sum_per_pair(rides_km: DataFrame, km_col: str = "km") -> DataFrame:
 
 
 def ride_distances(trips: DataFrame, points: DataFrame, on_unknown: OnUnknown | None = None) -> DataFrame:
-    """Every trip with ``km``: null (or 0.0 with ``"zero"``, or dropped) when a station is unknown."""
-    joined = attach_points(trips, points, "inner" if on_unknown == "drop" else "left")
-    km = point_distance_km()
+    """Every trip with ``km``: null (or 0.0 with ``"zero"``, or dropped) when a station is unknown.
+
+    The distance is looked up per distinct pair (see ``with_ride_km``).
+    """
+    out = with_ride_km(trips, points)
+    if on_unknown == "drop":
+        return drop_unresolved(out)
     if on_unknown == "zero":
-        km = F.coalesce(km, F.lit(0.0))
-    return joined.withColumn("km", km).drop("start_lat", "start_lon", "end_lat", "end_lon")
+        return out.withColumn("km", F.coalesce("km", F.lit(0.0)))
+    return out
 
 
 def pair_totals_from_counts(counts: DataFrame, stations: DataFrame, on_unknown: OnUnknown = "zero") -> DataFrame:
@@ -133,7 +137,11 @@ def pair_totals(
     """
     if per_trip:
         rides = drop_null_ids(trip_pairs(trips))
-        rides_km = ride_distances(rides, station_points(stations), on_unknown=on_unknown)
+        rides_km = with_ride_km(rides, station_points(stations))
+        if on_unknown == "drop":
+            rides_km = drop_unresolved(rides_km)
+        else:
+            rides_km = rides_km.withColumn("km", F.coalesce("km", F.lit(0.0)))
         return count_sum_per_pair(rides_km).select(*TRIP_KEYS, "ride_count", "total_km")
     return pair_totals_from_counts(ride_counts(trips), stations, on_unknown)
 
