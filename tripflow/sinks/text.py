@@ -48,6 +48,10 @@ def write_single_file(lines: DataFrame, folder: str, file_name: str) -> str:
     else:
         fs.create(target_path, False).close()
     fs.delete(staging_path, True)
+    # A checksumming local file system moves the part file's own .crc along with it.
+    crc = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/.{file_name}.crc")
+    if fs.exists(crc):
+        fs.delete(crc, False)
     return target
 
 
