@@ -13,6 +13,7 @@ worse than stopping.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Callable
 
@@ -156,7 +157,19 @@ def geodesic_km(
     Null if any coordinate is null; raises if a latitude is outside [-90, 90],
     a coordinate is NaN, or the points are nearly antipodal.
     """
-    lat1, lon1, lat2, lon2 = (F.col(c) if isinstance(c, str) else c for c in (lat1, lon1, lat2, lon2))
+    if all(isinstance(c, str) for c in (lat1, lon1, lat2, lon2)):
+        return _geodesic_by_name(lat1, lon1, lat2, lon2, iterations)
+    return _geodesic(lat1, lon1, lat2, lon2, iterations)
+
+
+@functools.lru_cache(maxsize=64)
+def _geodesic_by_name(lat1: str, lon1: str, lat2: str, lon2: str, iterations: int) -> Column:
+    # Building the expression takes many calls into the JVM; an expression over
+    # named columns is the same every time, so it is built once and reused.
+    return _geodesic(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2), iterations)
+
+
+def _geodesic(lat1: Column, lon1: Column, lat2: Column, lon2: Column, iterations: int) -> Column:
     one_minus_f = 1 - WGS84_F
     coords = F.struct(
         lat1.cast("double").alias("p1"),

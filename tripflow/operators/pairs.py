@@ -30,7 +30,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.lookups import attach_points, point_distance_km, spread_for_compute
+from tripflow.operators.lookups import attach_points, point_distance_km, rows_up_to, spread_for_compute
 from tripflow.sources.stations import station_points
 from tripflow.sources.tables import TRIP_KEYS, as_trips
 
@@ -167,7 +167,7 @@ def with_ride_km(
     """
     both = F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
     ridden = rides.where(both).select(*TRIP_KEYS).distinct()
-    n = points.count()
+    n = rows_up_to(points, max_broadcast_rows)
     pair_km = with_pair_km(ridden, points, on_unknown="drop").select(
         F.col("start_station_id").alias("_ps"), F.col("end_station_id").alias("_pe"), F.col("km").alias(km_col)
     )

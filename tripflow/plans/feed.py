@@ -233,7 +233,8 @@ def as_of_trip_distance(
     r = r.select(
         "start_station_id", "end_station_id", "start_date", F.coalesce("end_date", "start_date").alias("end_t")
     )
-    iv = broadcast_if_small(point_intervals(spark, folder), max_broadcast_rows)
+    # The interval table is small and used three times (size check, two joins): keep it in memory.
+    iv = broadcast_if_small(point_intervals(spark, folder).persist(), max_broadcast_rows)
 
     def side(prefix: str):
         return iv.select(
