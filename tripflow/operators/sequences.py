@@ -34,9 +34,14 @@ def previous_row(
     key, order, carry = list(key), list(order), list(carry)
     b = df.withColumn("_bucket", bucket)
     within = Window.partitionBy(*key, "_bucket").orderBy(*order)
-    b = b.withColumn("_prev_in", F.lag(F.struct(*carry)).over(within))
-    lasts = b.groupBy(*key, "_bucket").agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
-    # One row per key and bucket: bounded by the number of buckets of a key.
+    b = b.select(
+        "*",
+        F.lag(F.struct(*carry)).over(within).alias("_prev_in"),
+        F.lead(F.lit(1)).over(within).isNull().alias("_bucket_end"),
+    )
+    # The last row of each key and bucket, taken from the same windowed rows, so
+    # both branches share one shuffle; one row per key and bucket.
+    lasts = b.where("_bucket_end").select(*key, "_bucket", F.struct(*carry).alias("_last"))
     across = Window.partitionBy(*key).orderBy("_bucket")
     lasts = lasts.select(*key, "_bucket", F.lag("_last").over(across).alias("_prev_bucket"))
     joined = b.join(lasts, [*key, "_bucket"], "left")
@@ -59,11 +64,13 @@ def fill_forward(
     """Add ``name``: the last non-null ``value`` at or before each row of the same key."""
     key, order = list(key), list(order)
     b = df.withColumn("_bucket", bucket).withColumn("_v", value)
-    within = Window.partitionBy(*key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    b = b.withColumn("_ff_in", F.last("_v", ignorenulls=True).over(within))
-    lasts = b.groupBy(*key, "_bucket").agg(
-        F.max_by("_v", F.when(F.col("_v").isNotNull(), F.struct(*order))).alias("_last")
+    within = Window.partitionBy(*key, "_bucket").orderBy(*order)
+    b = b.select(
+        "*",
+        F.last("_v", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("_ff_in"),
+        F.lead(F.lit(1)).over(within).isNull().alias("_bucket_end"),
     )
+    lasts = b.where("_bucket_end").select(*key, "_bucket", F.col("_ff_in").alias("_last"))
     across = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     lasts = lasts.select(*key, "_bucket", F.last("_last", ignorenulls=True).over(across).alias("_ff_before"))
     joined = b.join(lasts, [*key, "_bucket"], "left")
