@@ -46,15 +46,16 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = DAMPING,
-    tol: float = 1e-10,
+    tol: float = 1e-9,
     max_iter: int = 300,
-    check_every: int = 5,
+    check_every: int = 10,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
-    Iterates until the largest change of a rank between checks is below ``tol``
-    (relative to 1/N), or ``max_iter`` iterations.
+    Iterates until the largest change of a rank in one iteration is below
+    ``tol`` (relative to 1/N), or ``max_iter`` iterations. The remaining error
+    is then about 0.85 / 0.15 of that change, well within 1e-6 of the ranks.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
