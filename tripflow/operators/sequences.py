@@ -39,11 +39,15 @@ def previous_row(
         F.lag(F.struct(*carry)).over(within).alias("_prev_in"),
         F.lead(F.lit(1)).over(within).isNull().alias("_bucket_end"),
     )
-    # The last row of each key and bucket, taken from the same windowed rows, so
-    # both branches share one shuffle; one row per key and bucket.
-    lasts = b.where("_bucket_end").select(*key, "_bucket", F.struct(*carry).alias("_last"))
+    # The last row of each key and bucket, taken from the same windowed rows, one
+    # row per key and bucket. It carries every input column, so both branches
+    # read the same columns and Spark shares one shuffle between them.
+    whole = F.struct(*[F.col(c) for c in df.columns]).alias("_row")
+    lasts = b.where("_bucket_end").select(*key, "_bucket", whole)
     across = Window.partitionBy(*key).orderBy("_bucket")
-    lasts = lasts.select(*key, "_bucket", F.lag("_last").over(across).alias("_prev_bucket"))
+    lasts = lasts.select(*key, "_bucket", F.lag("_row").over(across).alias("_r"))
+    carried = F.struct(*[F.col("_r")[c].alias(c) for c in carry])
+    lasts = lasts.select(*key, "_bucket", F.when(F.col("_r").isNotNull(), carried).alias("_prev_bucket"))
     joined = b.join(lasts, [*key, "_bucket"], "left")
     prev = F.coalesce("_prev_in", "_prev_bucket")
     return joined.select(
@@ -70,8 +74,12 @@ def fill_forward(
         F.last("_v", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("_ff_in"),
         F.lead(F.lit(1)).over(within).isNull().alias("_bucket_end"),
     )
-    lasts = b.where("_bucket_end").select(*key, "_bucket", F.col("_ff_in").alias("_last"))
+    # As in previous_row, the summary carries every input column so both branches share a shuffle.
+    whole = F.struct(*[F.col(c) for c in df.columns], F.col("_ff_in")).alias("_row")
+    lasts = b.where("_bucket_end").select(*key, "_bucket", whole)
     across = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    lasts = lasts.select(*key, "_bucket", F.last("_last", ignorenulls=True).over(across).alias("_ff_before"))
+    lasts = lasts.select(
+        *key, "_bucket", F.last(F.col("_row")["_ff_in"], ignorenulls=True).over(across).alias("_ff_before")
+    )
     joined = b.join(lasts, [*key, "_bucket"], "left")
     return joined.select(*[F.col(c) for c in df.columns], F.coalesce("_ff_in", "_ff_before").alias(name))
