@@ -54,3 +54,20 @@ def test_plan_stays_small_with_a_filter(spark):
     plan = filtered._jdf.queryExecution().optimizedPlan().toString()
     assert len(plan) < 100_000
     assert filtered.count() == 5
+
+
+def test_projection_form_matches_the_column(spark):
+    from tripflow.functions.geodesic import with_geodesic_km
+
+    df = spark.createDataFrame([v[:4] for v in VECTORS] + [(None, 0.0, 1.0, 1.0)], SCHEMA)
+    got = {r.a: r.km for r in with_geodesic_km(df, "a", "b", "c", "d").collect()}
+    want = {r.a: r.km for r in df.select("a", geodesic_km("a", "b", "c", "d").alias("km")).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert (got[k] is None and want[k] is None) or got[k] == pytest.approx(want[k], abs=1e-12)
+    filtered = with_geodesic_km(df, "a", "b", "c", "d").where(F.col("km") > 5)
+    assert filtered.count() == 5
+    assert len(filtered._jdf.queryExecution().optimizedPlan().toString()) < 200_000
+    for row in [(91.0, 0.0, 0.0, 0.0), (-30.0, 0.0, 29.9, 179.8)]:
+        with pytest.raises(Exception):
+            with_geodesic_km(spark.createDataFrame([row], SCHEMA), "a", "b", "c", "d").collect()

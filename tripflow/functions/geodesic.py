@@ -17,7 +17,7 @@ import functools
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # WGS-84 ellipsoid: semi-major axis in kilometres and flattening.
@@ -210,3 +210,74 @@ def _geodesic(lat1: Column, lon1: Column, lat2: Column, lon2: Column, iterations
         ).otherwise(checked)
 
     return _let(coords, reduced)
+
+
+def with_geodesic_km(
+    df: DataFrame,
+    lat1: str,
+    lon1: str,
+    lat2: str,
+    lon2: str,
+    out: str = "km",
+    iterations: int = DEFAULT_ITERATIONS,
+) -> DataFrame:
+    """``df`` with a column ``out``: the geodesic km between two points given as columns.
+
+    The same computation as ``geodesic_km``, written as one plain projection per
+    step of the iteration instead of a higher-order function, so every step runs
+    in Spark's generated code. Spark keeps the projections apart because each
+    step's values are used several times by the next. The result comes out of a
+    generator (``inline``), which stops filters on it from being pushed back into
+    the steps and copying the whole chain into the predicate. Same null and
+    error behaviour as ``geodesic_km``.
+    """
+    f = WGS84_F
+    names = list(df.columns)
+    p1, l1, p2, l2 = (F.col(c).cast("double") for c in (lat1, lon1, lat2, lon2))
+    bad = (F.abs(p1) > 90) | (F.abs(p2) > 90) | F.isnan(p1) | F.isnan(p2) | F.isnan(l1) | F.isnan(l2)
+    err = F.raise_error(F.lit("geodesic_km: latitude outside [-90, 90] or NaN coordinate"))
+    d = df.select(*names, F.when(bad, err).otherwise(p1).alias("_p1"), p2.alias("_p2"), ((l2 - l1) * _RAD).alias("_L"))
+    u1 = F.atan((1 - f) * F.tan(F.col("_p1") * _RAD))
+    u2 = F.atan((1 - f) * F.tan(F.col("_p2") * _RAD))
+    d = d.select(*names, "_L", u1.alias("_u1"), u2.alias("_u2"))
+    d = d.select(
+        *names, "_L", F.sin("_u1").alias("_su1"), F.cos("_u1").alias("_cu1"), F.sin("_u2").alias("_su2"),
+        F.cos("_u2").alias("_cu2"), F.col("_L").alias("_lam"),
+    )
+    base = [*names, "_L", "_su1", "_cu1", "_su2", "_cu2"]
+    lng, su1, cu1, su2, cu2 = (F.col(c) for c in ("_L", "_su1", "_cu1", "_su2", "_cu2"))
+    for _ in range(iterations):
+        d = d.select(*base, F.sin("_lam").alias("_sl"), F.cos("_lam").alias("_cl"))
+        sl, cl = F.col("_sl"), F.col("_cl")
+        d = d.select(
+            *base, F.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl).alias("_ss"),
+            (su1 * su2 + cu1 * cu2 * cl).alias("_cs"), "_sl",
+        )
+        ss, cs = F.col("_ss"), F.col("_cs")
+        d = d.select(*base, "_ss", "_cs", _safe_div(cu1 * cu2 * F.col("_sl"), ss).alias("_sa"))
+        sa = F.col("_sa")
+        d = d.select(*base, "_ss", "_cs", "_sa", (1 - sa * sa).alias("_ca"), F.atan2(ss, cs).alias("_sg"))
+        ca, sg = F.col("_ca"), F.col("_sg")
+        d = d.select(
+            *base, "_ss", "_cs", "_sa", "_ca", "_sg", (cs - _safe_div(2 * su1 * su2, ca)).alias("_cm"),
+            (f / 16 * ca * (4 + f * (4 - 3 * ca))).alias("_C"),
+        )
+        cm, c = F.col("_cm"), F.col("_C")
+        lam = lng + (1 - c) * f * sa * (sg + c * ss * (cm + c * cs * (-1 + 2 * cm * cm)))
+        d = d.select(*base, "_ss", "_cs", "_ca", "_sg", "_cm", lam.alias("_lam"))
+    a2, b2 = WGS84_A_KM**2, WGS84_B_KM**2
+    d = d.select(*names, "_ss", "_cs", "_sg", "_cm", (F.col("_ca") * (a2 - b2) / b2).alias("_u2"))
+    u = F.col("_u2")
+    d = d.select(
+        *names, "_ss", "_cs", "_sg", "_cm",
+        (1 + u / 16384 * (4096 + u * (-768 + u * (320 - 175 * u)))).alias("_A"),
+        (u / 1024 * (256 + u * (-128 + u * (74 - 47 * u)))).alias("_B"),
+    )
+    bb, c2, ss, cs = F.col("_B"), F.col("_cm"), F.col("_ss"), F.col("_cs")
+    delta = bb * ss * (c2 + bb / 4 * (cs * (-1 + 2 * c2 * c2) - bb / 6 * c2 * (-3 + 4 * ss * ss) * (-3 + 4 * c2 * c2)))
+    d = d.select(*names, (WGS84_B_KM * F.col("_A") * (F.col("_sg") - delta)).alias("_km"))
+    km = F.when(
+        F.col("_km") > MAX_RELIABLE_KM,
+        F.raise_error(F.lit("geodesic_km: nearly antipodal points, the distance did not converge")),
+    ).otherwise(F.col("_km"))
+    return d.select(*names, F.inline(F.array(F.struct(km.alias(out)))))
