@@ -43,3 +43,16 @@ def test_stream_restart_does_not_double_count(spark):
     batch = {(r[0], r[1]): r[2] for r in pair_reports.ride_counts(spark, folder).collect()}
     assert first == batch
     assert tables.load_trips(spark, folder).count() >= sum(first.values())
+
+
+def test_current_rentals_table_round_trip(spark):
+    from tripflow.plans import ride_stats
+
+    folder = data_dir("sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="tripflow-current-"), "rentals")
+    ride_stats.write_current_rentals(spark, folder, out)
+    stored = spark.read.parquet(out)
+    assert any(name.startswith("start_month=") for name in os.listdir(out))
+    want = ride_stats.current_rentals(spark, folder)
+    assert stored.count() == want.count() == want.select("rental_id").distinct().count()
+    assert stored.select("rental_id").subtract(want.select("rental_id")).count() == 0

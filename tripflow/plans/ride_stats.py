@@ -35,9 +35,14 @@ def current_rentals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_current_rentals(spark: SparkSession, folder: str, out_path: str) -> None:
-    """Store current rentals as Parquet partitioned by start month, so jobs can prune by month."""
+    """Store current rentals as Parquet partitioned by start month, so jobs can prune by month.
+
+    Rows are range-partitioned on (month, rental id): a month spreads over as
+    many tasks as its size needs, and each task writes files for few months.
+    """
     rentals = current_rentals(spark, folder).withColumn("start_month", utc_month("start_date"))
-    rentals.repartition("start_month").write.mode("errorifexists").partitionBy("start_month").parquet(out_path)
+    ordered = rentals.repartitionByRange("start_month", "rental_id")
+    ordered.write.mode("errorifexists").partitionBy("start_month").parquet(out_path)
 
 
 def station_daily_flows(spark: SparkSession, folder: str) -> DataFrame:
