@@ -50,7 +50,8 @@ def heavy_hitter_routes(spark: SparkSession, folder: str, share: float = 0.001)
         F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
     )
     counts = h.groupBy("start_station_id", "end_station_id").agg(F.count(F.lit(1)).alias("est_count"))
-    total = h.select(F.count(F.lit(1))).scalar()
+    # The total is summed from the route counts themselves, so the trips are scanned once.
+    total = counts.agg(F.sum("est_count")).scalar()
     return counts.where(F.col("est_count") >= total * F.lit(share))
 
 
