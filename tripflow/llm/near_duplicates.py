@@ -13,8 +13,8 @@ every shingle flips one bit: they differ in no more bits than the sets in shingl
 What is left is compared exactly.
 
 Groups of copies are never expanded into pairs. Equal sets count once. Documents with
-equal part sums are first compared with one of them; only those that it doesn't link
-are then compared with the rest of the group.
+equal part sums are first compared with one of them, then with two others picked at
+random; what is still apart is compared with the rest of the group, sketches first.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.hashing import mixed, shingles, slices, text_bytes, word_hashes, words
@@ -33,8 +33,9 @@ from tripflow.storage import stored
 SHINGLE = 5
 SKETCH_BITS = 1024
 SMALL_SET = 64  # sets up to this size are joined on single shingles
-SPARE_PARTS = 20  # parts beyond the greatest difference; one of them holds two common shingles but for 1 case in a million
+SPARE_PARTS = 20  # parts beyond the greatest difference; but for 1 case in a million, one of them holds enough common shingles
 SAMPLE = 48
+LEADERS = 3
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,8 +86,12 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def part_sums(hashes: np.ndarray) -> np.ndarray:
-    """What a set is joined on: the sums of its parts with two shingles or more, for its own size band and for
-    the edges it is near. A small set gives the fifth of its shingles with the smallest hashes."""
+    """What a set is joined on: the sums of its parts, for its own size band and for the edges it is near. A small set
+    gives the fifth of its shingles with the smallest hashes.
+
+    Parts of very few shingles don't count, as one common passage would fill them: in larger bands the parts that
+    two similar sets share hold more.
+    """
     n = len(hashes)
     if n <= SMALL_SET * 5 // 4:
         small = np.sort(hashes)[: n - -(-4 * n // 5) + 1]
@@ -108,7 +113,8 @@ def part_sums(hashes: np.ndarray) -> np.ndarray:
         counts = np.bincount(part, minlength=parts)
         bounds = np.concatenate([[0], np.cumsum(counts)])
         key = _sums(mixed(hashes)[order], bounds).astype(np.uint64) + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        found.append(mixed(key + np.uint64(name % (1 << 64)))[counts > 1])
+        least = 4 if difference >= 450 else 3 if difference >= 110 else 2
+        found.append(mixed(key + np.uint64(name % (1 << 64)))[counts >= least])
     return np.concatenate(found)
 
 
@@ -123,34 +129,60 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), batch.column("class").take(pa.array(rows))], ["part", "class"])
 
 
+def _may_match() -> Column:
+    """Whether the sizes and sketches of a and b allow for a link."""
+    bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return (5 * F.least("size_a", "size_b") >= 4 * F.greatest("size_a", "size_b")) & (9 * bits <= F.col("size_a") + F.col("size_b"))
+
+
+def _named(table: DataFrame, end: str) -> DataFrame:
+    """The table with its columns named for one end of a pair; the class gets the end's own name."""
+    return table.select(*(F.col(c).alias(end if c == "class" else f"{c}_{end}") for c in table.columns))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the distinct pairs (a, b) of classes whose sets are similar enough."""
-    light = sets.select("class", "size", "sketch")
-    left, right = (light.select(F.col("class").alias(x), F.col("size").alias(f"size_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
-    bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-    near = pairs.join(left, "a").join(right, "b").where((5 * F.least("size_a", "size_b") >= 4 * F.greatest("size_a", "size_b")) & (9 * bits <= F.col("size_a") + F.col("size_b")))
-    left, right = (sets.select(F.col("class").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    compared = near.select("a", "b", "size_a", "size_b").join(left, "a").join(right, "b")
+    light, whole = sets.select("class", "size", "sketch"), sets.select("class", "shingles")
+    near = pairs.join(_named(light, "a"), "a").join(_named(light, "b"), "b").where(_may_match())
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    compared = near.select("a", "b", "size_a", "size_b").join(_named(whole, "a"), "a").join(_named(whole, "b"), "b")
     return compared.where(100 * common >= 80 * (F.col("size_a") + F.col("size_b") - common)).select("a", "b")
 
 
+def _apart(rows: DataFrame, components: DataFrame | None) -> DataFrame:
+    """(part, class, component) of the parts whose classes are not all linked yet."""
+    if components is None:
+        rows = rows.withColumn("component", F.col("class"))
+    else:
+        rows = rows.drop("component").join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
+    rows = stored(rows.select("part", "class", "component"))
+    open_parts = stored(rows.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("part"))
+    return stored(rows.join(open_parts, "part"))
+
+
 def _links(sets: DataFrame) -> DataFrame:
     """(node, component) of the classes that are linked with others."""
-    parts = stored(sets.select("class", "shingles").mapInArrow(_parts, "part long, class long"))
-    groups = stored(parts.groupBy("part").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first < last").select("part", "first"))
-    shared = stored(parts.join(groups, "part"))
-    found = stored(_verified(shared.where("class <> first").select(F.col("first").alias("a"), F.col("class").alias("b")).distinct(), sets))
-    components = stored(connected_components(found))
-
-    # What a group's first member didn't link may still be linked with others of the group.
-    rows = shared.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-    firsts = components.select(F.col("node").alias("first"), F.col("component").alias("first_component"))
-    rows = stored(rows.join(firsts, "first", "left").withColumn("first_component", F.coalesce("first_component", "first")))
-    apart = rows.where("component <> first_component AND class <> first").select("part", F.col("class").alias("a"), F.col("component").alias("component_a"), F.lit(True).alias("apart"))
-    others = rows.where("class <> first").select("part", F.col("class").alias("b"), F.col("component").alias("component_b"), (F.col("component") == F.col("first_component")).alias("joined"))
-    left = apart.join(others, "part").where("component_a <> component_b AND (joined OR a < b)")
-    more = _verified(left.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets)
+    rows, found, components = sets.select("class", "shingles").mapInArrow(_parts, "part long, class long"), None, None
+    for k in range(LEADERS):
+        rows = _apart(rows, components)
+        chosen = F.min_by(F.struct("class", "component"), F.xxhash64("class", F.lit(k)))
+        leaders = stored(rows.groupBy("part").agg(chosen.alias("leader")))
+        pairs = rows.join(leaders, "part").where("component <> leader.component").select(F.least("class", "leader.class").alias("a"), F.greatest("class", "leader.class").alias("b"))
+        more = _verified(pairs.distinct(), sets)
+        found = stored(more if found is None else found.union(more))
+        components = stored(connected_components(found))
+
+    # What the leaders didn't link may still be linked with others of its group. The largest component of a part is
+    # compared with the rest only, not within itself.
+    rows = _apart(rows, components)
+    main = rows.groupBy("part", "component").count().groupBy("part").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    light = sets.select("class", "size", "sketch")
+    rows = stored(rows.join(stored(main), "part").withColumn("apart", F.col("component") != F.col("main")).drop("main").join(light, "class"))
+    ends = _named(rows.where("apart").withColumnRenamed("part", "class_part"), "a").join(
+        _named(rows.withColumnRenamed("part", "class_part"), "b"),
+        (F.col("class_part_a") == F.col("class_part_b")) & (F.col("component_a") != F.col("component_b")) & (~F.col("apart_b") | (F.col("a") < F.col("b"))) & _may_match(),
+    )
+    more = _verified(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets)
     return connected_components(found.union(more))
 
 
@@ -168,7 +200,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # A set that is linked with another shares most of its shingles. One that shares few of those sampled is left out.
     sampled = classes.select("class", F.size("sample").alias("n"), F.explode("sample").alias("shingle"))
     common = stored(sampled.groupBy("shingle").count().where("count > 1").select("shingle"))
-    near = sampled.join(common, "shingle").groupBy("class", "n").count().where("4 * count >= n").select("class")
+    near = sampled.join(common, "shingle").groupBy("class", "n").count().where("5 * count >= 2 * n").select("class")
     wanted = classes.join(near, "class").select("doc_id", "class", "key1", "key2")
     sets = stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").mapInArrow(_sets, "class long, size long, shingles array<long>, sketch array<long>"))
 

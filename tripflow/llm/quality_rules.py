@@ -19,6 +19,7 @@ from tripflow.storage import stored
 
 BLANKS = r"[\x20\x09-\x0D]+"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
+WINDOW = 8
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 #: What is wrong with a text, as conditions on ``text`` and the counts.
@@ -32,10 +33,10 @@ RULES: dict[str, str] = {
 }
 
 
-def with_counts(docs: DataFrame, window: int = 8) -> DataFrame:
+def with_counts(docs: DataFrame) -> DataFrame:
     """Adds the counts of each text; all are 0 for a null or empty one. Columns of their names are replaced.
 
-    ``n_repeat_words`` counts the words inside runs of ``window`` words that stand twice or more
+    ``n_repeat_words`` counts the words inside runs of eight words that stand twice or more
     in the text; ``n_dup_lines`` the lines with a word that equal an earlier line.
     """
     docs = docs.drop(*COUNTS)
@@ -46,15 +47,18 @@ def with_counts(docs: DataFrame, window: int = 8) -> DataFrame:
         F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_BLANK)).alias("_lines"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
     )
-    runs = F.transform(F.sequence(F.lit(1), F.size("_words") - (window - 1)), lambda i: F.xxhash64(F.slice("_words", i, window)))
     counted = split.select(
         *kept,
         "n_symbols",
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.when(F.size("_words") > window, runs).otherwise(F.array().cast("array<bigint>")).alias("_runs"),
+        F.transform("_words", lambda w: F.xxhash64(w)).alias("_runs"),
     )
+    for length in (1, 2, 4):  # hashes of runs twice as long, from each run and the one right after it
+        after = F.slice("_runs", length + 1, F.greatest(F.size("_runs"), F.lit(1)))
+        counted = counted.withColumn("_runs", F.zip_with("_runs", after, lambda a, b: F.xxhash64(a, b)))
+    counted = counted.withColumn("_runs", F.slice("_runs", 1, F.greatest(F.size("_runs") - (WINDOW - 1), F.lit(0))))
     numbered = F.array_sort(F.transform("_runs", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     none = F.array().cast("array<struct<h:bigint,i:int>>")
     sorted_runs = counted.withColumn("_runs", F.when(F.size(F.array_distinct("_runs")) < F.size("_runs"), numbered).otherwise(none))
@@ -62,7 +66,7 @@ def with_counts(docs: DataFrame, window: int = 8) -> DataFrame:
     equal = F.zip_with(earlier, later, lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])).otherwise(F.array().cast("array<int>")))
     places = F.when(F.size("_runs") > 1, F.sort_array(F.array_distinct(F.flatten(equal)))).otherwise(F.array().cast("array<int>"))
     placed = sorted_runs.withColumn("_runs", places)
-    covered = F.zip_with("_runs", F.slice("_runs", 2, F.greatest(F.size("_runs"), F.lit(1))), lambda a, b: F.least(F.lit(window), F.coalesce(b - a, F.lit(window))))
+    covered = F.zip_with("_runs", F.slice("_runs", 2, F.greatest(F.size("_runs"), F.lit(1))), lambda a, b: F.least(F.lit(WINDOW), F.coalesce(b - a, F.lit(WINDOW))))
     total = F.aggregate(covered, F.lit(0).cast("long"), lambda so_far, n: so_far + n)
     return placed.withColumn("n_repeat_words", total).select(*kept, *COUNTS)
 
@@ -74,7 +78,7 @@ def base_failed() -> Column:
 
 def order_rules(docs: DataFrame, rules: Mapping[str, str] = RULES, sample_rows: int = 1000) -> list[str]:
     """The names of ``rules`` by rejections for each second of work on the first ``sample_rows`` documents by a hash."""
-    sample = stored(docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    sample = stored(with_counts(docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)))
     value = {}
     for name, rule in rules.items():
         began = time.perf_counter()
@@ -84,9 +88,8 @@ def order_rules(docs: DataFrame, rules: Mapping[str, str] = RULES, sample_rows:
 
 
 def with_verdict(docs: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
-    """Adds ``base_failed`` and ``kept`` to documents with counts; ``kept`` is false as soon as a rule rejects."""
-    names = order_rules(docs, rules)
+    """Adds the counts of each text, ``base_failed``, and ``kept``, which is false as soon as a rule rejects."""
     verdict = F.when(F.col("base_failed"), F.lit(False))
-    for name in names:
+    for name in order_rules(docs, rules):
         verdict = verdict.when(F.expr(rules[name]), F.lit(False))
-    return docs.withColumn("base_failed", base_failed()).withColumn("kept", verdict.otherwise(F.lit(True)))
+    return with_counts(docs).withColumn("base_failed", base_failed()).withColumn("kept", verdict.otherwise(F.lit(True)))

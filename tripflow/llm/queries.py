@@ -41,8 +41,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The counts of every document's text and whether the rules keep it."""
-    counted = quality_rules.with_counts(_table(spark, folder, "documents").select("doc_id", "text"))
-    return quality_rules.with_verdict(counted).select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
+    judged = quality_rules.with_verdict(_table(spark, folder, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

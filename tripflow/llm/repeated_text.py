@@ -34,7 +34,7 @@ ANCHOR = 20
 PLACES = LENGTH - ANCHOR + 1  # of the anchor in a string
 FRAME = PLACES - 1 + LENGTH  # bytes that strings with one anchor can cover
 ALL = (1 << PLACES) - 1
-WIDE = 1000  # different stretches around one anchor that a task orders at most
+WIDE = 4000  # different stretches around one anchor that a task orders at most
 SLICE = 1_000_000
 
 
