@@ -17,20 +17,9 @@ from tripflow.functions.geodesic import geodesic_km
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
-_ROW_COUNTS: dict[tuple[int, int], int] = {}
-
-
 def rows_up_to(df: DataFrame, limit: int) -> int:
-    """Number of rows of ``df``, counting no further than ``limit + 1``.
-
-    The count runs once per distinct plan in a session and is remembered: a
-    dimension table read by several jobs is counted once. A remembered count
-    only steers the choice of join strategy, never a result.
-    """
-    key = (df._jdf.queryExecution().analyzed().semanticHash(), limit)
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = df.limit(limit + 1).count()
-    return _ROW_COUNTS[key]
+    """Number of rows of ``df`` now, counting no further than ``limit + 1``."""
+    return df.limit(limit + 1).count()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:

@@ -4,8 +4,8 @@ Nodes are the station ids seen in hires; edges are the directed pairs with their
 ride counts (round trips left out). Both algorithms iterate joins and
 aggregations over the edge table, whose size is bounded by the square of the
 number of stations; the per-node tables are bounded by the number of stations
-and their size is checked before they are broadcast. Every few iterations the
-current values are checkpointed to the shared checkpoint folder, which cuts the
+and their size is checked before they are broadcast. The values of every
+iteration are checkpointed to the shared checkpoint folder, which cuts the
 lineage so the plan does not grow with the iterations and a lost executor only
 recomputes from the last checkpoint.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators.components import connected_components
 from tripflow.operators.lookups import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 from tripflow.session import checkpoint_dir
 from tripflow.sources import tables
@@ -54,8 +55,9 @@ def pagerank(
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
     Iterates until the largest change of a rank in one iteration is below
-    ``tol`` (relative to 1/N), or ``max_iter`` iterations. The remaining error
-    is then about 0.85 / 0.15 of that change, well within 1e-6 of the ranks.
+    ``tol`` (relative to 1/N). The remaining error is then about 0.85 / 0.15 of
+    that change, well within 1e-6 of the ranks. Raises if ``max_iter`` iterations
+    don't get there.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
@@ -63,7 +65,7 @@ def pagerank(
     n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    has_out = broadcast_if_small(out.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), max_broadcast_rows)
+    has_out = broadcast_if_small(norm.select(F.col("src").alias("id")).distinct().checkpoint(), max_broadcast_rows)
     rank = nodes.select("id", F.lit(1.0 / n).alias("rank"))
     for i in range(1, max_iter + 1):
         prev = rank
@@ -85,9 +87,9 @@ def pagerank(
         if i % check_every == 0 or i == max_iter:
             old = prev.withColumnRenamed("rank", "old")
             delta = rank.join(old, "id").select(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
-            if delta is not None and delta * n < tol:
-                break
-    return rank.select(F.col("id").alias("station_id"), "rank")
+            if delta is None or delta * n < tol:
+                return rank.select(F.col("id").alias("station_id"), "rank")
+    raise RuntimeError(f"PageRank did not settle within {max_iter} iterations")
 
 
 def station_pagerank(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,39 +98,16 @@ def station_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return pagerank(nodes, edges)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """(id, component_id): the smallest id reachable from each node, ignoring edge direction.
-
-    Labels propagate along edges, each node taking the smallest label among
-    itself and its neighbours, until no label changes.
-    """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    und = (
-        edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-        .distinct()
-        .checkpoint()
-    )
-    label = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_iter):
-        offered = und.join(label.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(
-            F.min("label").alias("offer")
-        )
-        new = label.join(offered, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = new.join(label.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        label = new
-        if changed.isEmpty():
-            break
-    return label.select("id", F.col("label").alias("component_id"))
+def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, component_id): the smallest id reachable from each node, ignoring edge direction."""
+    linked = connected_components(edges, "src", "dst").withColumnRenamed("node", "id")
+    return nodes.join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("component_id"))
 
 
 def station_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected parts of the ride network: each dock with its component's smallest id and size."""
     nodes, edges = ride_graph(spark, folder)
-    comp = connected_components(nodes, edges)
+    comp = component_labels(nodes, edges)
     sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component_id").select(F.col("id").alias("station_id"), "component_id", "size")
 

@@ -4,8 +4,10 @@ For each day, a dock's net flow (arrivals minus departures) says how many bikes
 it gains; docks gaining bikes supply them and docks losing bikes need them.
 Moves are allocated greedily, shortest distance first: each candidate move
 between a supplying and a needing dock within ``radius_km`` takes as many bikes
-as both still have. Nearest-first allocation keeps van kilometres low; demand
-with no supplier in range is left unmatched rather than sent far away.
+as both still have. Nearest-first allocation keeps van kilometres low. What is then
+left, far from any match, is laid out along a line of neighbouring map cells: the
+running totals of bikes to give and to get say who sends to whom. So each day moves
+the smaller of its total surplus and total deficit.
 
 Candidate pairs come from the grid spatial join (docks within the radius), so a
 day's allocation sees at most the docks times their neighbours, however many
@@ -16,14 +18,16 @@ group.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripflow.functions.geodesic import geodesic_km
 from tripflow.operators.lookups import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 from tripflow.operators.spatial import pairs_within
 from tripflow.plans.ride_stats import station_daily_flows
 from tripflow.sources import tables
 from tripflow.sources.stations import station_points
+from tripflow.storage import stored
 
 PLAN_SCHEMA = "day date, from_station bigint, to_station bigint, bikes bigint, km double"
 
@@ -49,16 +53,43 @@ def rebalancing_plan(
     radius_km: float = 3.0,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Per day, the bikes to move from docks that gained them to nearby docks that lost them."""
-    flows = station_daily_flows(spark, folder).where(F.col("net") != 0)
+    """Per day, the bikes to move from docks that gained them to docks that lost them, near ones first."""
+    points = broadcast_if_small(station_points(tables.load_stations(spark, folder)), max_broadcast_rows)
+    flows = stored(station_daily_flows(spark, folder).where(F.col("net") != 0).join(points.select(F.col("id").alias("station_id")), "station_id").select("day", "station_id", "net"))
     near = pairs_within(station_points(tables.load_stations(spark, folder)), radius_km)
-    both_ways = near.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "km").unionByName(
+    both_ways = stored(near.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "km").unionByName(
         near.select(F.col("id_b").alias("a"), F.col("id_a").alias("b"), "km")
-    )
+    ))
     both_ways = broadcast_if_small(both_ways, max_broadcast_rows)
     supply = flows.where(F.col("net") > 0).select(F.col("station_id").alias("a"), "day", F.col("net").alias("supply"))
     demand = flows.where(F.col("net") < 0).select(F.col("station_id").alias("b"), "day", (-F.col("net")).alias("demand"))
     cand = supply.join(both_ways, "a").join(demand, ["b", "day"]).select(
         "day", F.col("a").alias("from_station"), F.col("b").alias("to_station"), "km", "supply", "demand"
     )
-    return cand.groupBy("day").applyInPandas(_allocate, PLAN_SCHEMA)
+    moved = stored(cand.groupBy("day").applyInPandas(_allocate, PLAN_SCHEMA))
+    return moved.unionByName(_far_moves(flows, moved, points))
+
+
+def _far_moves(flows: DataFrame, moved: DataFrame, points: DataFrame) -> DataFrame:
+    """Matches what ``moved`` leaves of each day's flows by running totals along the map."""
+    done = moved.select("day", F.col("from_station").alias("station_id"), (-F.col("bikes")).alias("change")).unionByName(
+        moved.select("day", F.col("to_station").alias("station_id"), F.col("bikes").alias("change"))
+    )
+    change = done.groupBy("day", "station_id").agg(F.sum("change").alias("change"))
+    left = flows.join(change, ["day", "station_id"], "left").withColumn("net", F.col("net") + F.coalesce("change", F.lit(0)))
+    left = left.where("net <> 0").join(points.withColumnRenamed("id", "station_id"), "station_id").withColumn("gives", F.col("net") > 0)
+    line = Window.partitionBy("day", "gives").orderBy(F.round("latitude", 1), "longitude", "station_id")
+    ends = left.withColumn("end", F.sum(F.abs("net")).over(line))
+    # Between two ends of either kind, the bikes go from the next giver to the next taker.
+    order = Window.partitionBy("day").orderBy("end", "gives", "station_id")
+    ahead = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    place = F.struct("station_id", "latitude", "longitude")
+    cut = ends.select(
+        "day",
+        (F.col("end") - F.coalesce(F.lag("end").over(order), F.lit(0))).alias("bikes"),
+        F.first(F.when(F.col("gives"), place), ignorenulls=True).over(ahead).alias("a"),
+        F.first(F.when(~F.col("gives"), place), ignorenulls=True).over(ahead).alias("b"),
+    ).where("bikes > 0 AND a IS NOT NULL AND b IS NOT NULL")
+    flat = cut.select("day", "bikes", F.col("a.station_id").alias("from_station"), F.col("b.station_id").alias("to_station"), *(F.col(f"{e}.{c}").alias(f"{e}_{c}") for e in "ab" for c in ("latitude", "longitude")))
+    km = geodesic_km("a_latitude", "a_longitude", "b_latitude", "b_longitude")
+    return flat.select("day", "from_station", "to_station", F.col("bikes").cast("bigint").alias("bikes"), km.alias("km"))

@@ -23,16 +23,15 @@ from tripflow.sources import tables
 LATENESS = "48 hours"
 
 
-def _stream(spark: SparkSession, folder: str, name: str, columns: list[str], files_per_batch: int = 1) -> DataFrame:
-    schema: StructType = spark.read.parquet(tables.table_path(folder, name)).select(*columns).schema
-    # The folder is the stream source; new files named like the table are picked up as they land.
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(folder)
-        .select(*columns)
-    )
+def _stream(spark: SparkSession, folder: str, name: str, columns: list[str], files_per_batch: int = 1000) -> DataFrame:
+    """The table as a stream of its files: the part files of a folder, or the one file of that name."""
+    path = tables.table_path(folder, name)
+    schema: StructType = spark.read.parquet(path).select(*columns).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory():
+        return reader.parquet(path).select(*columns)
+    return reader.option("pathGlobFilter", target.getName()).parquet(folder).select(*columns)
 
 
 def _batch_writer(out_path: str, overwrite: bool):
@@ -56,6 +55,9 @@ def run_hourly_departures(stream: DataFrame, out_path: str, state_path: str) ->
     The watermark on start_date lets the engine drop a window's state once no
     on-time row can reach it any more; windows are emitted as they change
     (update mode), each emission carrying the window's running count.
+
+    Files that arrive far out of order can push the watermark past rows that were
+    delivered in time. That raises an error instead of losing them.
     """
     on_time = stream.where(
         F.col("start_station_id").isNotNull()
@@ -74,6 +76,9 @@ def run_hourly_departures(stream: DataFrame, out_path: str, state_path: str) ->
         .start()
     )
     q.awaitTermination()
+    lost = sum(state["numRowsDroppedByWatermark"] for progress in q.recentProgress for state in progress["stateOperators"])
+    if lost:
+        raise RuntimeError(f"{lost} rows delivered in time came after the watermark; read more files in each batch")
 
 
 def _latest_emission(spark: SparkSession, out_path: str, key: list[str], value: list[str]) -> DataFrame:
