@@ -217,6 +217,18 @@ def test_shards_fit_their_limit(spark, docs, empty, texts):
     assert sharding.with_shards(empty).count() == 0
 
 
+def test_rows_keep_their_shard_when_read_in_another_order(spark):
+    # Each evaluation of this table deals its rows to other places, as a repeated task may.
+    place = F.udf(lambda: os.urandom(1)[0], "int").asNondeterministic()
+    moving = spark.range(2000).selectExpr("7L AS doc_id", "repeat('x', 50) AS text").withColumn("place", place()).repartition(5, "place")
+    rows = sharding.with_shards(moving, 3000).collect()
+    assert len(rows) == 2000 and all(r.shard is not None for r in rows)
+    counts = {}
+    for r in rows:
+        counts[r.shard, r.shard_rows] = counts.get((r.shard, r.shard_rows), 0) + 1
+    assert all(n == expected for (_, expected), n in counts.items())
+
+
 def test_tool_calls_are_linked_and_ordered(spark):
     """Made-up turns: a call logged before the one it follows, wrong arguments, a circle, and calls and answers alone."""
     def calls(*each):

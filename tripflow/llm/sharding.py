@@ -68,10 +68,14 @@ def with_shards(docs: DataFrame, max_bytes: int = 32 << 20, key: str = "doc_id")
 
     A row weighs the bytes of its ``text``, 0 if that is null. ``shard`` is the string of code bits that its rows share,
     empty if all rows fit one shard. Rows with a null key are spread as those of one key are.
+
+    The rows are stored with their codes first. A code depends on where its row stands, which may change when a
+    lost task runs again, and the directory only knows the codes that it was built from.
     """
     docs = docs.drop("shard", "depth", "shard_bytes", "shard_rows")
-    coded = docs.withColumn("_code", hash_code(key))
-    sizes = stored(coded.select(F.col("_code").alias("code"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes")))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    coded = stored(docs.withColumns({"_code": hash_code(key), "_bytes": size}))
+    sizes = coded.select(F.col("_code").alias("code"), F.col("_bytes").alias("bytes"))
     added, placed = ["shard", "depth", "shard_bytes", "shard_rows"], coded
     steps = directory(sizes, max_bytes)
     for depth, entries in steps:
