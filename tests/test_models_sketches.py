@@ -89,6 +89,15 @@ def test_incremental_counts_survive_a_restart(spark, folder):
         assert got[(r[0], r[1])][0] == r[2]
 
 
+def test_forecast_error_counts_hours_without_rides(spark):
+    rows = [("2024-03-04 08:00", 1, 4), ("2024-03-11 08:00", 1, 2), ("2024-03-11 07:00", 2, 1)]
+    hourly = spark.createDataFrame(rows, "at string, station_id long, departures long").selectExpr("station_id", "CAST(at AS TIMESTAMP) AS hour_start", "departures")
+    error = models.forecast_error(hourly, weeks=1).first()
+    # Dock 1 is forecast 4 rides where it had 2; dock 2 none where it had 1. There are 2 x 168 dock-hours.
+    assert error.mae_seasonal == pytest.approx(3 / 336)
+    assert error.mae_flat == pytest.approx((167 * 4 / 168 + 2 - 4 / 168 + 1) / 336)
+
+
 def test_models_beat_their_baselines(spark, folder):
     bt = models.demand_forecast_backtest(spark, folder).first()
     assert bt.mae_seasonal <= bt.mae_flat

@@ -3,8 +3,11 @@
 import os
 import tempfile
 
+import pytest
+
 from compare import data_dir
 from tripflow.plans import ingest, pair_reports
+from tripflow.sinks.published import publish, published
 from tripflow.sources import tables
 from tripflow.streaming import jobs as streaming
 
@@ -20,14 +23,52 @@ def test_ingest_rerun_adds_nothing(spark):
     assert first[0] == ingest.ingest_journey_extracts(spark, folder).count()
 
 
-def test_snapshot_pointer_names_a_complete_table(spark):
+def test_merging_into_the_stored_rentals(spark, monkeypatch):
     folder = data_dir("sf0.001")
     root = tempfile.mkdtemp(prefix="tripflow-rentals-")
-    merged = ingest.upsert_rentals(spark, folder)
-    snap = ingest.write_rentals_snapshot(merged, root)
-    with open(os.path.join(root, "_CURRENT")) as f:
-        assert f.read() == snap
-    assert spark.read.parquet(snap).count() == merged.count()
+    assert ingest.stored_rentals(spark, root) is None
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:  # between writing the table and publishing it
+        stopped.setattr(ingest, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            ingest.merge_into_rentals(spark, folder, root)
+    assert ingest.stored_rentals(spark, root) is None
+    ingest.merge_into_rentals(spark, folder, root)
+    first = ingest.stored_rentals(spark, root)
+    want = ingest.upsert_rentals(spark, folder)
+    assert first.count() == want.count() and first.exceptAll(want).isEmpty()
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ingest, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            ingest.merge_into_rentals(spark, folder, root)
+    assert ingest.stored_rentals(spark, root).inputFiles() == first.inputFiles()
+    ingest.merge_into_rentals(spark, folder, root)
+    again = ingest.stored_rentals(spark, root)
+    assert again.inputFiles() != first.inputFiles()
+    assert again.count() == first.count() and again.exceptAll(first).isEmpty()
+
+
+def test_versions_follow_each_other(spark):
+    root = tempfile.mkdtemp(prefix="tripflow-versions-")
+    assert published(spark, root) is None and published(spark, f"{root}/none") is None
+    for k in range(11):
+        publish(spark, root, {"k": k})
+        assert published(spark, root) == {"k": k}
+
+
+def test_reports_of_supplied_rows_can_run_again_after_a_failure(spark):
+    trips = spark.createDataFrame([(1, 2), (1, 2), (2, 9), (None, 1)], "start_station_id long, end_station_id long")
+    good = spark.createDataFrame([(1, 51.5, -0.1), (2, 51.5, -0.1)], "id long, latitude double, longitude double")
+    bad = spark.createDataFrame([(1, 51.5, -0.1), (2, 151.5, -0.1)], good.schema)
+    out = tempfile.mkdtemp(prefix="tripflow-reports-")
+    with pytest.raises(Exception, match="(?i)latitude|coordinate"):
+        pair_reports.write_reports_of(trips, bad, out)
+    paths = pair_reports.write_reports_of(trips, good, out)
+    lines = [sorted(open(path).read().split()) for path in paths]
+    assert lines == [["1,2,2", "2,9,1"], ["1,2,2,0.00", "2,9,1,0.00"]]
 
 
 def test_stream_restart_does_not_double_count(spark):

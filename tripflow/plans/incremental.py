@@ -2,17 +2,15 @@
 
 Rows are taken in batches of UTC arrival days (``loaded_at``), oldest first.
 Each batch adds its rows with both station ids to the stored counts and writes
-the result as a new snapshot folder; only then is a small pointer file replaced,
-naming the snapshot and the last arrival day it covers. A run stopped at any
-point leaves the previous snapshot and pointer in place, so the next run
-resumes after the last recorded day and never counts a row twice; running again
+the result as a new snapshot folder; only then is it published as the next version,
+with the last arrival day it covers. A run stopped at any point leaves the
+previous version in place, so the next run resumes after the last recorded day and never counts a row twice; running again
 when no new day has arrived changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,39 +18,9 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.time import utc_date
 from tripflow.session import checkpoint_dir
+from tripflow.sinks.published import publish, published
 from tripflow.sources import tables
 
-POINTER = "_CURRENT.json"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def read_pointer(spark: SparkSession, state_root: str) -> dict | None:
-    """The last published state: {"snapshot": path, "last_day": "YYYY-MM-DD"}, or None."""
-    fs, p, jvm = _fs(spark, f"{state_root.rstrip('/')}/{POINTER}")
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    text = reader.readLine()
-    reader.close()
-    return json.loads(text)
-
-
-def _publish(spark: SparkSession, state_root: str, state: dict) -> None:
-    fs, pointer, jvm = _fs(spark, f"{state_root.rstrip('/')}/{POINTER}")
-    staged = jvm.org.apache.hadoop.fs.Path(f"{state_root.rstrip('/')}/_pointer-{uuid.uuid4().hex}")
-    out = fs.create(staged, False)
-    out.write(bytearray(json.dumps(state).encode("utf-8")))
-    out.close()
-    fs.delete(pointer, False)
-    if not fs.rename(staged, pointer):
-        raise OSError("could not publish the pair counts pointer")
-
 
 def _arrival_days(hires: DataFrame, after: datetime.date | None) -> list[datetime.date]:
     days = hires.select(utc_date("loaded_at").alias("d")).distinct()
@@ -70,7 +38,7 @@ def run_incremental_pair_counts(
     Returns the published state. ``max_batches`` stops early (the next run resumes).
     """
     hires = tables.hires(spark, folder, ["start_station_id", "end_station_id", "loaded_at"])
-    state = read_pointer(spark, state_root)
+    state = published(spark, state_root)
     last = datetime.date.fromisoformat(state["last_day"]) if state else None
     pending = _arrival_days(hires, last)
     batches = [pending[i : i + days_per_batch] for i in range(0, len(pending), days_per_batch)]
@@ -98,7 +66,7 @@ def run_incremental_pair_counts(
         snapshot = f"{state_root.rstrip('/')}/counts-{days[-1].isoformat()}-{uuid.uuid4().hex}"
         batch.write.mode("errorifexists").parquet(snapshot)
         state = {"snapshot": snapshot, "last_day": days[-1].isoformat()}
-        _publish(spark, state_root, state)
+        publish(spark, state_root, state)
     return state
 
 

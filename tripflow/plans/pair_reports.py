@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripflow.functions import formatting
 from tripflow.operators import pairs
 from tripflow.plans.geodesic_sql import GEODESIC_CTES, STATION_POINTS_SQL
-from tripflow.sinks.text import write_single_file
+from tripflow.sinks.text import write_single_file, write_single_files
 from tripflow.sources import tables
 from tripflow.sources.stations import station_points as _station_points
 
@@ -75,40 +75,35 @@ def trip_distances(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("rental_id", "start_station_id", "end_station_id", "km")
 
 
-def write_reports(
-    spark: SparkSession,
-    folder: str,
-    out_folder: str,
-    variant: Literal["counted", "per_trip", "known"] = "counted",
-) -> tuple[str, str]:
-    """Write the count report and the distance report from one read of the trips.
+Variant = Literal["counted", "per_trip", "known"]
+
+
+def write_reports(spark: SparkSession, folder: str, out_folder: str, variant: Variant = "counted") -> tuple[str, str]:
+    """``write_reports_of`` for the trips and stations of ``folder``."""
+    return write_reports_of(tables.load_trips(spark, folder), tables.load_stations(spark, folder), out_folder, variant)
+
+
+def write_reports_of(trips: DataFrame, stations: DataFrame, out_folder: str, variant: Variant = "counted") -> tuple[str, str]:
+    """Write the count report and the distance report of any two tables that hold trips and stations.
 
     ``counted`` (default) counts the pairs once, keeps them in memory and feeds
     both reports from them, with unknown stations at 0 km. ``known`` is the same
     but leaves pairs with an unknown station out of the distance report.
-    ``per_trip`` takes a distance per ride. Returns the two paths written.
+    ``per_trip`` takes a distance per ride. Returns the two paths written. If one
+    report fails, neither is written.
     """
-    trips = tables.load_trips(spark, folder)
-    stations = tables.load_stations(spark, folder)
     if variant == "per_trip":
         rides = pairs.drop_null_ids(pairs.trip_pairs(trips))
-        rides_km = pairs.ride_distances(rides, _station_points(stations), on_unknown="zero").persist()
-        try:
-            counts = pairs.count_per_pair(rides_km.select(*tables.TRIP_KEYS))
-            totals = pairs.count_sum_per_pair(rides_km)
-            easy = write_single_file(formatting.count_lines(counts), out_folder, COUNT_REPORT)
-            hard = write_single_file(formatting.count_distance_lines(totals), out_folder, TOTALS_REPORT)
-        finally:
-            rides_km.unpersist()
-        return easy, hard
-    counts = pairs.ride_counts(trips).persist()
+        kept = pairs.ride_distances(rides, _station_points(stations), on_unknown="zero").persist()
+        counts, totals = pairs.count_per_pair(kept.select(*tables.TRIP_KEYS)), pairs.count_sum_per_pair(kept)
+    else:
+        counts = kept = pairs.ride_counts(trips).persist()
+        totals = pairs.pair_totals_from_counts(counts, stations, "drop" if variant == "known" else "zero")
+    reports = {COUNT_REPORT: formatting.count_lines(counts), TOTALS_REPORT: formatting.count_distance_lines(totals)}
     try:
-        on_unknown = "drop" if variant == "known" else "zero"
-        totals = pairs.pair_totals_from_counts(counts, stations, on_unknown)
-        easy = write_single_file(formatting.count_lines(counts), out_folder, COUNT_REPORT)
-        hard = write_single_file(formatting.count_distance_lines(totals), out_folder, TOTALS_REPORT)
+        easy, hard = write_single_files(reports, out_folder)
     finally:
-        counts.unpersist()
+        kept.unpersist()
     return easy, hard
 
 

@@ -17,8 +17,9 @@ never overwrites an existing report.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark, path: str):
@@ -33,26 +34,45 @@ def write_single_file(lines: DataFrame, folder: str, file_name: str) -> str:
     Raises ``FileExistsError`` if the target exists. An empty DataFrame gives an
     empty file. Returns the path written.
     """
-    spark = lines.sparkSession
-    target = f"{folder.rstrip('/')}/{file_name}"
-    fs, target_path, jvm = _fs(spark, target)
-    if fs.exists(target_path):
-        raise FileExistsError(target)
-    staging = f"{folder.rstrip('/')}/_staging_{file_name}_{uuid.uuid4().hex}"
-    lines.select("value").repartition(1).write.mode("errorifexists").text(staging)
+    return write_single_files({file_name: lines}, folder)[0]
+
+
+def write_single_files(reports: Mapping[str, DataFrame], folder: str) -> list[str]:
+    """``write_single_file`` for several reports by file name.
+
+    All are computed before the first is moved into place, so if one fails, none
+    is there and the job can run again.
+    """
+    folder = folder.rstrip("/")
+    staged = []
+    for name, lines in reports.items():
+        fs, target, _ = _fs(lines.sparkSession, f"{folder}/{name}")
+        if fs.exists(target):
+            raise FileExistsError(f"{folder}/{name}")
+    for name, lines in reports.items():
+        staging = f"{folder}/_staging_{name}_{uuid.uuid4().hex}"
+        lines.select("value").repartition(1).write.mode("errorifexists").text(staging)
+        staged.append((lines.sparkSession, name, staging))
+    for spark, name, staging in staged:
+        _move_into_place(spark, staging, folder, name)
+    return [f"{folder}/{name}" for name in reports]
+
+
+def _move_into_place(spark: SparkSession, staging: str, folder: str, file_name: str) -> None:
+    """Turn the one part file of a staging folder that this run wrote into the report."""
+    fs, target_path, jvm = _fs(spark, f"{folder}/{file_name}")
     staging_path = jvm.org.apache.hadoop.fs.Path(staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if parts:
         if not fs.rename(parts[0], target_path):
-            raise OSError(f"could not move the report into {target}")
+            raise OSError(f"could not move the report into {folder}/{file_name}")
     else:
         fs.create(target_path, False).close()
     fs.delete(staging_path, True)
     # A checksumming local file system moves the part file's own .crc along with it.
-    crc = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/.{file_name}.crc")
+    crc = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{file_name}.crc")
     if fs.exists(crc):
         fs.delete(crc, False)
-    return target
 
 
 def write_part_files(lines: DataFrame, folder: str) -> str:
