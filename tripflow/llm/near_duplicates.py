@@ -8,13 +8,17 @@ such parts must exist. Documents are joined on equal sums of a part. How many pa
 there are depends on the size band, and documents near the edge of two bands are also
 joined across it.
 
+Similar sets have over a fifth of their parts in common, so each set can do without almost
+a fifth of them: those that most sets have. These are the parts filled by passages that many
+otherwise different documents share.
+
 A pair that comes up is checked by the parity sketches of both sets first, in which
 every shingle flips one bit: they differ in no more bits than the sets in shingles.
 What is left is compared exactly.
 
 Groups of copies are never expanded into pairs. Equal sets count once. Documents with
-equal part sums are first compared with one of them, then with two others picked at
-random; what is still apart is compared with the rest of the group, sketches first.
+equal part sums are first compared with one of them; what is still apart is compared
+with the rest of the group, sketches first.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.hashing import mixed, shingles, slices, text_bytes, word_hashes, words
@@ -33,9 +37,8 @@ from tripflow.storage import stored
 SHINGLE = 5
 SKETCH_BITS = 1024
 SMALL_SET = 64  # sets up to this size are joined on single shingles
-SPARE_PARTS = 20  # parts beyond the greatest difference; but for 1 case in a million, one of them holds enough common shingles
+SPARE_PARTS = 20  # parts beyond the greatest difference; but for 1 case in a million, similar sets then share a fifth of all parts
 SAMPLE = 48
-LEADERS = 3
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,27 +88,20 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["class", "size", "shingles", "sketch"]).filter(pa.array(same))
 
 
-def part_sums(hashes: np.ndarray) -> np.ndarray:
-    """What a set is joined on: the sums of its parts, for its own size band and for the edges it is near. A small set
-    gives the fifth of its shingles with the smallest hashes.
-
-    Parts of very few shingles don't count, as one common passage would fill them: in larger bands the parts that
-    two similar sets share hold more.
+def part_sums(hashes: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """What a set is joined on: for its own size band and for the edges it is near, the sums of its parts and how
+    many of them it can do without. A small set gives its single shingles.
     """
     n = len(hashes)
-    if n <= SMALL_SET * 5 // 4:
-        small = np.sort(hashes)[: n - -(-4 * n // 5) + 1]
-        if n <= SMALL_SET:
-            return small
-    else:
-        small = np.zeros(0, np.uint64)
+    found = [(hashes, -(-4 * n // 5) - 1)] if n <= SMALL_SET * 5 // 4 else []
+    if n <= SMALL_SET:
+        return found
     band = 1 << (n - 1).bit_length()
     schemes = [(band, 2 * band // 9)]
     if 5 * n >= 4 * band:
         schemes.append((-band, band // 4))
     if 8 * n <= 5 * band:
         schemes.append((-(band // 2), band // 8))
-    found = [small]
     for name, difference in schemes:
         parts = difference + SPARE_PARTS
         part = (mixed(hashes ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(parts)).astype(np.int64)
@@ -113,9 +109,8 @@ def part_sums(hashes: np.ndarray) -> np.ndarray:
         counts = np.bincount(part, minlength=parts)
         bounds = np.concatenate([[0], np.cumsum(counts)])
         key = _sums(mixed(hashes)[order], bounds).astype(np.uint64) + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        least = 4 if difference >= 450 else 3 if difference >= 110 else 2
-        found.append(mixed(key + np.uint64(name % (1 << 64)))[counts >= least])
-    return np.concatenate(found)
+        found.append((mixed(key + np.uint64(name % (1 << 64)))[counts > 0], parts // 5 - 1))
+    return found
 
 
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,9 +119,18 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds, values = column.offsets.to_numpy(), column.values.to_numpy().view(np.uint64)
         for at in range(0, len(bounds) - 1, 1000):
             to = min(at + 1000, len(bounds) - 1)
-            found = [part_sums(values[a:b]) for a, b in zip(bounds[at:to], bounds[at + 1 : to + 1], strict=True)]
-            rows = np.repeat(np.arange(at, to), [len(x) for x in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), batch.column("class").take(pa.array(rows))], ["part", "class"])
+            found = [(row, k, sums, spare) for row in range(at, to) for k, (sums, spare) in enumerate(part_sums(values[bounds[row] : bounds[row + 1]]))]
+            rows, schemes, spares = (np.repeat([f[k] for f in found], [len(f[2]) for f in found]) for k in (0, 1, 3))
+            columns = [pa.array(np.concatenate([f[2] for f in found]).view(np.int64)), batch.column("class").take(pa.array(rows)), pa.array(schemes.astype(np.int32)), pa.array(spares.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "class", "scheme", "spare"])
+
+
+def _shared_parts(sets: DataFrame) -> DataFrame:
+    """(part, class) of the parts that several classes have, without those most common ones that a class can spare."""
+    rows = stored(sets.select("class", "shingles").mapInArrow(_parts, "part long, class long, scheme int, spare int"))
+    counts = stored(rows.groupBy("part").count().where("count > 1"))
+    rank = F.row_number().over(Window.partitionBy("class", "scheme").orderBy(F.desc("count"), "part"))
+    return stored(rows.join(counts, "part").withColumn("rank", rank).where("rank > spare").select("part", "class"))
 
 
 def _may_match() -> Column:
@@ -149,41 +153,29 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return compared.where(100 * common >= 80 * (F.col("size_a") + F.col("size_b") - common)).select("a", "b")
 
 
-def _apart(rows: DataFrame, components: DataFrame | None) -> DataFrame:
-    """(part, class, component) of the parts whose classes are not all linked yet."""
-    if components is None:
-        rows = rows.withColumn("component", F.col("class"))
-    else:
-        rows = rows.drop("component").join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-    rows = stored(rows.select("part", "class", "component"))
-    open_parts = stored(rows.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("part"))
-    return stored(rows.join(open_parts, "part"))
-
-
 def _links(sets: DataFrame) -> DataFrame:
     """(node, component) of the classes that are linked with others."""
-    rows, found, components = sets.select("class", "shingles").mapInArrow(_parts, "part long, class long"), None, None
-    for k in range(LEADERS):
-        rows = _apart(rows, components)
-        chosen = F.min_by(F.struct("class", "component"), F.xxhash64("class", F.lit(k)))
-        leaders = stored(rows.groupBy("part").agg(chosen.alias("leader")))
-        pairs = rows.join(leaders, "part").where("component <> leader.component").select(F.least("class", "leader.class").alias("a"), F.greatest("class", "leader.class").alias("b"))
-        more = _verified(pairs.distinct(), sets)
-        found = stored(more if found is None else found.union(more))
-        components = stored(connected_components(found))
+    rows = _shared_parts(sets)
+    leaders = rows.groupBy("part").agg(F.min_by("class", F.xxhash64("class")).alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = rows.join(leaders, "part").where("class <> leader").select(F.least("class", "leader").alias("a"), F.greatest("class", "leader").alias("b"))
+    components = stored(connected_components(_verified(pairs.distinct(), sets)))
 
     # What the leaders didn't link may still be linked with others of its group. The largest component of a part is
     # compared with the rest only, not within itself.
-    rows = _apart(rows, components)
-    main = rows.groupBy("part", "component").count().groupBy("part").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    rows = rows.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
+    rows = stored(rows)
+    sizes = rows.groupBy("part", "component").count().groupBy("part")
+    main = stored(sizes.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")).where("n > 1").drop("n"))
     light = sets.select("class", "size", "sketch")
-    rows = stored(rows.join(stored(main), "part").withColumn("apart", F.col("component") != F.col("main")).drop("main").join(light, "class"))
+    rows = stored(rows.join(main, "part").withColumn("apart", F.col("component") != F.col("main")).drop("main").join(light, "class"))
     ends = _named(rows.where("apart").withColumnRenamed("part", "class_part"), "a").join(
         _named(rows.withColumnRenamed("part", "class_part"), "b"),
         (F.col("class_part_a") == F.col("class_part_b")) & (F.col("component_a") != F.col("component_b")) & (~F.col("apart_b") | (F.col("a") < F.col("b"))) & _may_match(),
     )
-    more = _verified(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets)
-    return connected_components(found.union(more))
+    more = stored(_verified(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets))
+    if more.isEmpty():
+        return components
+    return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
