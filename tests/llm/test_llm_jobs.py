@@ -180,6 +180,35 @@ def test_page_text_is_the_article(spark):
     assert found[90] == found[91] == "" and found[92] == "cut off" and len(found) == len(rows)
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<body class="single-post no-sidebar">{}</body>',
+        '<body><form action="/">{}</form></body>',
+        '<body><div class="has-sidebar">{}</div></body>',
+        '<body><main><div class="row with-sidebar">{}</div></main></body>',
+    ],
+)
+def test_names_around_a_page_do_not_blank_it(spark, around):
+    """Made-up pages in which an outer element is named for the layout."""
+    text = "A paragraph of the story, which is rather long and has no links."
+    page = '<html>{}</html>'.format(around.format('<nav><a href="/">Home</a></nav><article><p>{0} {1}</article><div class="comments">Nice!</div>'))
+    pages = spark.createDataFrame([(k, page.format(text, k)) for k in range(40)], "page_id long, html string")
+    found = {r.page_id: r.text for r in html_text.with_main_text(pages, html_text.page_forest(pages)).collect()}
+    assert found == {k: f"{text} {k}" for k in range(40)}
+
+
+def test_articles_count_inside_other_marks():
+    def landmarks(source):
+        return [row[html_text._LANDMARK] for row in html_text.Page(source).rows[1:]]
+
+    long = "long text " * 20
+    assert landmarks(f'<div class="search"><article>short</article></div><div>{long}</div>') == [-1, 1, 0]
+    assert landmarks(f'<aside><article>teaser</article></aside><article>{long}</article>') == [-1, -1, 1]
+    assert landmarks(f'<article>short<div class="comments"><article class="comment">{long}</article></div></article>')[0] == 1
+    assert landmarks(f'<article>{long}<div class="comments"><article class="comment">no</article></div></article>') == [1, -1, -1]
+
+
 def test_index_finds_most_neighbours(spark):
     rng = np.random.default_rng(2)
     rows = rng.normal(size=(3000, 16))

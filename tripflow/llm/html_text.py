@@ -36,7 +36,7 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _WORD = re.compile(r"[a-z]+")
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_CONTENT_TAGS, _OTHER_TAGS = {"article", "main"}, {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
+_CONTENT_TAGS, _OTHER_TAGS = {"article", "main"}, {"nav", "header", "footer", "aside", "dialog", "menu"}
 _CONTENT_WORDS = set("article content entry main post story text".split())
 _OTHER_WORDS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer form header login masthead "
@@ -48,20 +48,28 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 
 _MARKED, _LANDMARK = 0, 1  # the columns that say what the markup calls an element, and what it stands in
 OUTSIDE, INSIDE, CUT = range(3)
+# What the markup calls an element: by its tag, or only by a word of its class, id or role.
+_OTHER_BY_TAG, _OTHER_BY_NAME, _UNSAID, _ARTICLE_BY_NAME, _ARTICLE_BY_TAG = range(-2, 3)
 
 
 def _mark(tag: str, attributes: str) -> int:
-    """1 for what the markup calls an article, -1 for what it calls something else, 0 if it doesn't say."""
+    """Above 0 for what the markup calls an article, below 0 for what it calls something else, 0 if it doesn't say."""
+    if tag in ("html", "body"):  # their names speak of the layout
+        return _UNSAID
     if tag in _OTHER_TAGS:
-        return -1
-    named = 1 if tag in _CONTENT_TAGS else 0
-    if attributes and "=" in attributes:
-        for groups in _NAMES.findall(attributes):
-            found = set(_WORD.findall("".join(groups).lower()))
-            if found & _OTHER_WORDS and not named:
-                return -1
-            named = named or int(bool(found & _CONTENT_WORDS))
-    return named
+        return _OTHER_BY_TAG
+    if tag == "form":  # some sites put the whole page in one
+        return _OTHER_BY_NAME
+    found = [set(_WORD.findall("".join(groups).lower())) for groups in _NAMES.findall(attributes)] if "=" in attributes else []
+    if tag in _CONTENT_TAGS:  # a comment or a teaser can be an <article> too
+        other = any(words & _OTHER_WORDS for words in found) and not any(words & _CONTENT_WORDS for words in found)
+        return _ARTICLE_BY_NAME if other and tag != "main" else _ARTICLE_BY_TAG
+    for words in found:
+        if words & _OTHER_WORDS:
+            return _OTHER_BY_NAME
+        if words & _CONTENT_WORDS:
+            return _ARTICLE_BY_NAME
+    return _UNSAID
 
 
 class Page:
@@ -70,7 +78,8 @@ class Page:
     def __init__(self, source: str):
         self.parents, self.rows = [-1], [[0.0] * 12]
         self.texts: list[tuple[int, str]] = []
-        rows, parents, texts = self.rows, self.parents, self.texts
+        self.prose = [0]  # the length of each element's own text outside links
+        rows, parents, texts, prose = self.rows, self.parents, self.texts, self.prose
         stack, links, at = [("", 0)], 0, 0
 
         def say(text: str) -> None:
@@ -81,6 +90,8 @@ class Page:
             rows[stack[-1][1]][3] += size
             if links:
                 rows[stack[-1][1]][4] += size
+            elif not text.isspace():
+                prose[stack[-1][1]] += size
 
         for m in _TAG.finditer(source):
             if m.start() > at:
@@ -108,15 +119,38 @@ class Page:
                 stack.pop()
             elif tag in _CLOSES and stack[-1][0] in _CLOSES[tag]:
                 stack.pop()
-            parent, mark = stack[-1][1], _mark(tag, m[4])
-            around = rows[parent][_LANDMARK]
-            landmark = mark if mark and around >= 0 else around
+            parent = stack[-1][1]
             rows[parent][6] += 1
-            rows.append([mark, landmark, len(stack), 0.0, 0.0, 1.0, 0.0, rows[parent][6], tag == "p", tag in _HEADINGS, tag in ("ul", "ol", "li"), tag in ("div", "section")])
+            prose.append(0)
+            rows.append([_mark(tag, m[4]), 0.0, len(stack), 0.0, 0.0, 1.0, 0.0, rows[parent][6], tag == "p", tag in _HEADINGS, tag in ("ul", "ol", "li"), tag in ("div", "section")])
             parents.append(parent)
             stack.append((tag, len(parents) - 1))
         if at < len(source):
             say(source[at:])
+        self._place()
+
+    def _place(self) -> None:
+        """Settles each element's mark and landmark, once it is known how much of the page it holds.
+
+        A name such as "no-sidebar" on an element around the page says nothing of what is in it. So a name
+        that speaks against an element doesn't count if it holds most of a page that has no <article> elsewhere,
+        or nearly all of the article around it. An <article> counts within what is only named otherwise, and
+        within a <nav> or the like if the page has none outside.
+        """
+        rows, parents, prose = self.rows, self.parents, self.prose.copy()
+        articles = [int(row[_MARKED] == _ARTICLE_BY_TAG) for row in rows]
+        for k in range(len(parents) - 1, 0, -1):
+            prose[parents[k]] += prose[k]
+            articles[parents[k]] += articles[k]
+        places = [(_UNSAID, 0)]  # the mark that holds for each element, and the element it comes from
+        for k in range(1, len(parents)):
+            mark, (around, source) = rows[k][_MARKED], places[parents[k]]
+            if mark == _OTHER_BY_NAME and around >= 0:
+                holds_all = 10 * prose[k] > 9 * prose[source] if around else 2 * prose[k] > prose[0] and articles[k] == articles[0]
+                mark = _UNSAID if holds_all else mark
+            again = mark == _ARTICLE_BY_TAG and (around == _OTHER_BY_NAME or articles[source] == articles[0])
+            places.append((mark, k) if mark and (around >= 0 or again) else (around, source))
+            rows[k][_MARKED], rows[k][_LANDMARK] = (mark > 0) - (mark < 0), (places[k][0] > 0) - (places[k][0] < 0)
 
     def statistics(self) -> np.ndarray:
         """One row for each element; sums cover all that stands in it."""
