@@ -198,6 +198,25 @@ def test_names_around_a_page_do_not_blank_it(spark, around):
     assert found == {k: f"{text} {k}" for k in range(40)}
 
 
+@pytest.mark.parametrize(
+    ("source", "text"),
+    [
+        ('<svg class="i"/><p>one<p>two', "one two"),
+        ('<svg><title/><path d="M0"/><g><text>no</text></g></svg><p>one<p>two', "one two"),
+        ("<button>no<p>one<div>two</div>", "one two"),
+        ("<button>no<div>one</div><button><div>no</div></button>two", "one two"),
+        ("<select><option>no<option>no<p>one</p>two", "one two"),
+        ("<div><iframe src='x'></div>one<p>two", "one two"),
+        ("<button-group>one</button-group><title-bar>two</title-bar>", "one two"),
+        ("one<SCRIPT>'<p>no'</SCRIPT ><style>no</style> <textarea><p>no</textarea>two<script>no", "one two"),
+        ("<p>o<svg><path/></svg>ne<noscript><div>no</div></noscript><template><p>no</p></template> two", "one two"),
+    ],
+)
+def test_hidden_elements_end(source, text):
+    page = html_text.Page(f"<article>{source}</article>")
+    assert page.main_text(np.ones(len(page.parents))) == text
+
+
 def test_articles_count_inside_other_marks():
     def landmarks(source):
         return [row[html_text._LANDMARK] for row in html_text.Page(source).rows[1:]]

@@ -25,13 +25,16 @@ from pyspark.sql import functions as F
 from tripflow.llm.boosting import Forest, train
 from tripflow.llm.hashing import slices
 
-# Elements whose content is never shown as text, or is part of a form.
-_HIDDEN = "script|style|title|noscript|template|svg|math|iframe|object|textarea|select|button"
+_ATTRIBUTES = r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+"
+# Scripts and the like hold no tags: all up to their end tag is theirs.
 _TAG = re.compile(
-    rf"<({_HIDDEN})\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[a-z!?/][^>]*(?:>|\Z)",
+    rf"<(script|style|title|textarea)(?=[\s/>])(?:{_ATTRIBUTES}(?<=/)>|.*?(?:</\1(?=[\s/>])[^>]*>|\Z))|<!--.*?(?:-->|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[a-z!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
+# Other elements whose content is never shown as text, or is part of a form.
+_HIDDEN = set("noscript template svg math iframe object select button".split())
+_HIDDEN_TAG = re.compile(rf"<(/?)({'|'.join(sorted(_HIDDEN))})(?=[\s/>])", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -43,10 +46,13 @@ _OTHER_WORDS = set(
     "menu nav navbar navigation newsletter notice pagination popup promo promoted related search share sharing sidebar social sponsor sponsored subscribe tags toolbar widget".split()
 )
 _HEADINGS = {f"h{k}" for k in range(1, 7)}
+# Where one of these begins, a hidden element without an end tag is over.
+_BLOCKS = _HEADINGS | set("address article aside blockquote body center details div dl figure footer form header hr main nav ol p pre section table ul".split())
 # Elements that end when another of the group begins.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 _MARKED, _LANDMARK = 0, 1  # the columns that say what the markup calls an element, and what it stands in
+_CLOSED, _UNCLOSED = -1, -2  # stand for the element's number in what is hidden, by whether it has an end tag
 OUTSIDE, INSIDE, CUT = range(3)
 # What the markup calls an element: by its tag, or only by a word of its class, id or role.
 _OTHER_BY_TAG, _OTHER_BY_NAME, _UNSAID, _ARTICLE_BY_NAME, _ARTICLE_BY_TAG = range(-2, 3)
@@ -72,6 +78,18 @@ def _mark(tag: str, attributes: str) -> int:
     return _UNSAID
 
 
+def _closed(source: str) -> set[int]:
+    """Where the hidden elements begin that have an end tag before the next of their kind."""
+    closed, begun = set(), {}
+    for m in _HIDDEN_TAG.finditer(source):
+        tag = m[2].lower()
+        if not m[1]:
+            begun[tag] = m.start()
+        elif tag in begun:
+            closed.add(begun.pop(tag))
+    return closed
+
+
 class Page:
     """The block elements of a page, in page order, and its text by element."""
 
@@ -80,9 +98,11 @@ class Page:
         self.texts: list[tuple[int, str]] = []
         self.prose = [0]  # the length of each element's own text outside links
         rows, parents, texts, prose = self.rows, self.parents, self.texts, self.prose
-        stack, links, at = [("", 0)], 0, 0
+        stack, links, at, closed = [("", 0)], 0, 0, _closed(source)
 
         def say(text: str) -> None:
+            if stack[-1][1] < 0:
+                return
             if "&" in text:
                 text = html.unescape(text)
             texts.append((stack[-1][1], text))
@@ -104,16 +124,24 @@ class Page:
             if tag in _INLINE:
                 if tag == "a":
                     links = 0 if m[2] else 1
-                rows[stack[-1][1]][5] += 1
-                continue
-            texts.append((stack[-1][1], " "))
-            if tag in _VOID:
+                if stack[-1][1] >= 0:
+                    rows[stack[-1][1]][5] += 1
                 continue
+            if stack[-1][1] == _UNCLOSED and not m[2] and tag in _BLOCKS:
+                while stack[-1][1] < 0:
+                    stack.pop()
             if m[2]:
                 for k in range(len(stack) - 1, 0, -1):
                     if stack[k][0] == tag:
                         del stack[k:]
                         break
+            if stack[-1][1] >= 0 and tag not in _HIDDEN:
+                texts.append((stack[-1][1], " "))
+            if m[2] or tag in _VOID:
+                continue
+            if stack[-1][1] < 0 or tag in _HIDDEN:
+                if not m[4].endswith("/"):
+                    stack.append((tag, stack[-1][1] if tag not in _HIDDEN else _CLOSED if m.start() in closed else _UNCLOSED))
                 continue
             if stack[-1][0] == "p":  # a paragraph ends where another block begins
                 stack.pop()
