@@ -23,9 +23,18 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: the one with the smallest id, and of several the first stored.
+
+    Rows are grouped by their texts alone, as ids may be missing or stand on several rows. Texts without
+    words are in no group; of these, one stays for each id.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    wordless = F.col("n_shingles") == 0
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy(
+        F.when(~wordless, F.col("component_id")).alias("group"), F.when(wordless, F.col("doc_id")).alias("id")
+    ).agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

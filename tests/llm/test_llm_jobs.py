@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tripflow.llm import boosting, html_text, mixing, near_duplicates, packing, quality_model, quality_rules, repeated_text, sharding, tool_calls, vector_index
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -104,6 +105,15 @@ def test_near_duplicates_equal_brute_force(docs, empty, texts):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Made-up documents with repeated and missing ids."""
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(30)) for name in "abcd")
+    rows = [(5, a), (5, a), (5, a), (None, a), (7, f"{a} more"), (8, b), (8, c), (3, c), (None, d), (None, d), (9, ""), (9, ""), (10, None), (None, None), (None, " ")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = [tuple(r) for r in corpus_pipeline.one_of_each_group(spark, table, "").collect()]
+    assert sorted((k or 0, (text or "").strip()) for k, text in kept) == sorted([(5, a), (8, b), (3, c), (0, d), (9, ""), (10, ""), (0, "")])
+
+
 @pytest.mark.parametrize("wide", [4000, 3])
 def test_repeats_equal_brute_force(docs, texts, monkeypatch, wide):
     monkeypatch.setattr(repeated_text, "WIDE", wide)
