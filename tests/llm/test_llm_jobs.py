@@ -147,6 +147,17 @@ def test_rules_count_whole_texts(docs, empty, texts):
     assert quality_rules.with_verdict(empty).count() == 0
 
 
+def test_line_rules_reject_from_their_threshold_on(spark):
+    """Made-up texts of 20 lines with blank ones between, of which 6 or 7 repeat the first or are cut off."""
+    lines = [f"line {k} has eight words and no more" for k in range(20)]
+    texts = {("repeated lines", n): lines[:1] * n + lines[: 20 - n] for n in (6, 7)}
+    texts |= {("cut-off lines", n): [f"{line}{end}" for line, end in zip(lines, ["...", "\u2026 "] * 3 + ["..."] * (n - 6) + ["."] * 14, strict=False)] for n in (6, 7)}
+    table = spark.createDataFrame([(*key, "\n \n".join(own)) for key, own in texts.items()], "rule string, n int, text string")
+    counted = quality_rules.with_counts(table)
+    for rule in ("repeated lines", "cut-off lines"):
+        assert {r.n: r.rejected for r in counted.where(F.col("rule") == rule).select("n", F.expr(quality_rules.RULES[rule]).alias("rejected")).collect()} == {6: False, 7: True}
+
+
 def test_mix_comes_near_its_targets(docs, empty, texts):
     assert mixing.capped_targets([10, 100], [3, 1]) == [30, 80]
     mixture = mixing.mix(docs, shards=4)

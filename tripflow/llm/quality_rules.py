@@ -22,14 +22,17 @@ NOT_BLANK = r"[^\x20\x09-\x0D]"
 WINDOW = 8
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
+# How many lines hold a word.
+_LINES = r"regexp_count(text, '[^\\x20\\x09-\\x0D][^\\n]*')"
+
 #: What is wrong with a text, as conditions on ``text`` and the counts.
 RULES: dict[str, str] = {
     "many symbols": "100 * n_symbols > 25 * n_words",
-    "repeated lines": "n_dup_lines > 2 AND 100 * n_dup_lines > 30 * (1 + length(text) - length(replace(text, '\\n', '')))",
+    "repeated lines": f"n_dup_lines > 2 AND 100 * n_dup_lines > 30 * {_LINES}",
     "odd word lengths": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
     "few words with letters": r"100 * regexp_count(text, '\\p{L}[^\\x20\\x09-\\x0D]*') < 70 * n_words",
     "shouting": "100 * regexp_count(text, '!!') > 30 * n_words",
-    "cut-off lines": r"100 * regexp_count(text, '(\\.\\.\\.|\\u2026)[\\x20\\t\\r]*(\\n|$)') > 30 * n_words",
+    "cut-off lines": rf"100 * regexp_count(text, '(\\.\\.\\.|\\u2026)[\\x20\\t\\r]*(\\n|$)') > 30 * {_LINES}",
 }
 
 
