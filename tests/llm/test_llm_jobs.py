@@ -33,6 +33,7 @@ def texts():
         found.append(" ".join(near).upper() if rng.random() < 0.2 else " ".join(near))
     found += [f"{' '.join(rng.choices(words, k=60))} {passage} {' '.join(rng.choices(words, k=60))}" for _ in range(20)]
     found += [found[3], found[3], "\n".join(["one line", "one line", "", " "] * 9), "a" * 400, "x" * 49, "# $ % <b> it's 12", None, "", "   \n", "word"]
+    found += ["the token <|endoftext|> ends a text", "<|endoftext|><|endoftext|>'s  <|endoftext|>\n", "no <|endof", "text|> here"]
     return dict(enumerate(found))
 
 
@@ -51,7 +52,6 @@ def empty(spark):
 def test_packing_places_every_token_once(docs, empty, texts):
     path, capacity = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 64
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = packing.packed_documents(docs, path, capacity).collect()
     pieces = {(r.doc_id, r.piece): r for r in rows}
     assert len(pieces) == len(rows)

@@ -3,13 +3,15 @@
 The tokenizer splits a text into short pieces before it merges bytes, and the
 same pieces come back all the time. So texts are split here with numpy, each
 distinct piece is given to the tokenizer once, and its ids are copied to every
-place where it stands. The ids equal those of encoding each text by itself.
+place where it stands. Added tokens such as <|endoftext|> part the texts and have ids
+of their own. The ids equal those of encoding each text by itself.
 """
 
 from __future__ import annotations
 
 import functools
 import json
+import re
 import sys
 import unicodedata
 
@@ -71,15 +73,17 @@ def piece_starts(chars: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-def _ranks(path: str) -> dict[bytes, int]:
-    """The vocabulary of a byte-level tokenizer file, which writes each byte as a printable character."""
+def _vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The pieces of a byte-level tokenizer file, which writes each byte as a printable character, and its added tokens."""
     with open(path, encoding="utf-8") as f:
         saved = json.load(f)
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-    special = {x["content"] for x in saved["added_tokens"]}
-    return {bytes(byte_of[c] for c in piece): i for piece, i in saved["model"]["vocab"].items() if piece not in special}
+    if any(x["lstrip"] or x["rstrip"] or x["single_word"] for x in saved["added_tokens"]):
+        raise ValueError(f"{path} has added tokens that depend on the text around them")
+    added = {x["content"]: x["id"] for x in saved["added_tokens"]}
+    return {bytes(byte_of[c] for c in piece): i for piece, i in saved["model"]["vocab"].items() if piece not in added}, added
 
 
 class TextEncoder:
@@ -88,7 +92,9 @@ class TextEncoder:
     def __init__(self, path: str):
         import tiktoken
 
-        self._encode = tiktoken.Encoding("file", pat_str=_PIECE, mergeable_ranks=_ranks(path), special_tokens={}).encode_ordinary
+        ranks, self._added = _vocabulary(path)
+        self._encode = tiktoken.Encoding("file", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._find_added = re.compile("|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)").finditer
         self._forget()
 
     def _forget(self) -> None:
@@ -97,7 +103,7 @@ class TextEncoder:
         self._ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        found = [self._encode(piece) for piece in pieces]
+        found = [[self._added[piece]] if piece in self._added else self._encode(piece) for piece in pieces]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter((i for x in found for i in x), np.uint32, lengths.sum())
         place = np.stack([len(self._ids) + np.cumsum(lengths) - lengths, lengths], 1)
@@ -110,11 +116,16 @@ class TextEncoder:
         """The ids of all texts one after another, and where each text's ids begin (with the end of the last)."""
         column = pc.fill_null(column, "")
         offsets = np.concatenate([[0], np.cumsum(pc.utf8_length(column).to_numpy(zero_copy_only=False), dtype=np.int64)])
-        text = "".join(column.to_pylist())
+        texts = column.to_pylist()
+        text = "".join(texts)
         if not text:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        starts = piece_starts(chars, offsets)
+        added = np.array([(at + m.start(), at + m.end()) for at, own in zip(offsets.tolist(), texts, strict=False) for m in self._find_added(own)], np.int64).reshape(-1, 2)
+        starts = piece_starts(chars, np.concatenate([offsets, added.ravel()]))
+        if len(added):  # each is one piece
+            last = np.searchsorted(added[:, 0], starts) - 1  # the last one that begins before
+            starts = starts[(last < 0) | (starts >= added[last, 1])]
         ends = np.append(starts[1:], len(chars))
         hashes = _piece_hashes(chars, starts, ends)
         if len(self._known) > _CACHED_PIECES:
