@@ -156,7 +156,7 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _links(sets: DataFrame) -> DataFrame:
     """(node, component) of the classes that are linked with others."""
     rows = _shared_parts(sets)
-    leaders = rows.groupBy("part").agg(F.min_by("class", F.xxhash64("class")).alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    leaders = rows.groupBy("part").agg(F.min_by("class", F.xxhash64("class", "part")).alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = rows.join(leaders, "part").where("class <> leader").select(F.least("class", "leader").alias("a"), F.greatest("class", "leader").alias("b"))
     components = stored(connected_components(_verified(pairs.distinct(), sets)))
 
