@@ -81,10 +81,10 @@ class ByteHashes:
         return mixed((self._sums[length:] - self._sums[:n]) * self._inverse[:n])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and document number of every word, in order. Words part at ASCII white space."""
+def words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and document number of every word, in order. Words part at ASCII white space, or at the marked bytes of ``breaks``."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_WHITE[data]
+    inside[1:-1] = ~breaks[data]
     begins = inside[1:] & ~inside[:-1]
     cuts = offsets[1:-1]
     cuts = cuts[(cuts > 0) & (cuts < len(data))]
