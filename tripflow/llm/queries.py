@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import html_text, mixing, near_duplicates, packing, quality_model, quality_rules, repeated_text, sharding, vector_index
+from tripflow.llm import html_text, license_scan, mixing, near_duplicates, packing, quality_model, quality_rules, ranked_search, repeated_text, sharding, vector_index
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,26 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
 def shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document, none over 32 MB of text."""
     return sharding.with_shards(_table(spark, folder, "documents")).drop("text")
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that score best for each benchmark item by the words they share."""
+    return ranked_search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names: where the fixed phrases stand, all labels, and how strong the evidence is."""
+    scanned = license_scan.with_licenses(_table(spark, folder, "documents").select("doc_id", "text"))
+    fixed = F.filter("detections", lambda d: d["always"])
+    kept = F.filter("detections", lambda d: d["kept"])
+    starts = F.transform("fixed", lambda d: d["first_word"])
+    return scanned.select("doc_id", "n_words", fixed.alias("fixed"), kept.alias("kept")).select(
+        "doc_id",
+        "n_words",
+        F.size("fixed").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        license_scan.labels(F.col("fixed")).alias("base_labels"),
+        license_scan.labels(F.col("kept")).alias("labels"),
+        license_scan.evidence(F.col("kept")).alias("score"),
+    )
