@@ -6,7 +6,8 @@ import tempfile
 import pytest
 
 from tripflow.plans import pair_reports
-from tripflow.sinks.text import write_single_file
+from tripflow.sinks import text
+from tripflow.sinks.text import finish_replacement, write_single_file, write_single_files
 from compare import data_dir
 
 
@@ -17,8 +18,10 @@ def test_single_file_round_trip(spark):
     assert os.listdir(out) == ["easy_test.txt"]
     with open(path) as f:
         assert sorted(f.read().splitlines()) == ["a", "b", "c"]
-    with pytest.raises(FileExistsError):
-        write_single_file(df, out, "easy_test.txt")
+    write_single_file(df.limit(0).union(spark.createDataFrame([("d",)], "value string")), out, "easy_test.txt")
+    assert os.listdir(out) == ["easy_test.txt"]
+    with open(path) as f:
+        assert f.read() == "d\n"
 
 
 def test_empty_result_gives_empty_file(spark):
@@ -43,3 +46,39 @@ def test_both_reports_hold_the_query_lines(spark, variant):
     expected = {"counted": pair_reports.pair_totals, "per_trip": pair_reports.pair_totals_per_trip,
                 "known": pair_reports.pair_totals_known}[variant](spark, folder)
     assert len(hard_lines) == expected.count() == len(set(hard_lines))
+
+
+@pytest.mark.parametrize("moves", range(4))
+def test_a_stopped_replacement_needs_no_clean_up(spark, monkeypatch, moves):
+    """Stops before each of the moves that a replacement makes: the note of both files, then each file."""
+    out = tempfile.mkdtemp(prefix="tripflow-replaced-")
+
+    def lines(word):
+        return {name: spark.createDataFrame([(f"{word} {name}",)], "value string") for name in ("a.txt", "b.txt")}
+
+    def held():
+        return [open(os.path.join(out, name)).read().split()[0] for name in ("a.txt", "b.txt")]
+
+    write_single_files(lines("old"), out)
+    done, move = [], text._move_over
+
+    def stop(*args):
+        if len(done) == moves:
+            raise KeyboardInterrupt
+        done.append(args)
+        move(*args)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(text, "_move_over", stop)
+        if moves < 3:
+            with pytest.raises(KeyboardInterrupt):
+                write_single_files(lines("new"), out)
+        else:
+            write_single_files(lines("new"), out)
+    assert held() == {0: ["old", "old"], 1: ["old", "old"], 2: ["new", "old"], 3: ["new", "new"]}[moves]
+    finish_replacement(spark, out)
+    assert held() == (["new", "new"] if moves else ["old", "old"])
+    write_single_files(lines("last"), out)
+    assert held() == ["last", "last"]
+    finish_replacement(spark, out)
+    assert held() == ["last", "last"]

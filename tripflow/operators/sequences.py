@@ -83,3 +83,51 @@ def fill_forward(
     )
     joined = b.join(lasts, [*key, "_bucket"], "left")
     return joined.select(*[F.col(c) for c in df.columns], F.coalesce("_ff_in", "_ff_before").alias(name))
+
+
+def since_marked(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    mark: Column,
+    carry: Sequence[str],
+    totals: Sequence[str],
+    bucket: Column,
+) -> DataFrame:
+    """What happened since the last earlier row of the same key where ``mark`` holds.
+
+    Adds ``prev_<c>`` for each c in ``carry``, the value on that row, and ``since_<t>`` for each t in ``totals``,
+    the sum of t over the rows after it up to and including the current one. ``_has_prev`` is false, and the rest
+    null, on rows without an earlier mark. ``order`` and ``bucket`` are as in ``previous_row``. Sums run within a
+    bucket first; what a bucket adds up to is then carried on to the later ones.
+    """
+    key, carry, totals = list(key), list(carry), list(totals)
+    ordered = Window.partitionBy(*key, "_bucket").orderBy(*order)
+    b = df.withColumn("_bucket", bucket).withColumn("_mark", F.coalesce(mark, F.lit(False)))
+    b = b.select("*", *(F.sum(t).over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("_sum_" + t) for t in totals))
+    own = F.when(F.col("_mark"), F.struct(*carry, *("_sum_" + t for t in totals)))
+    b = b.select(
+        "*",
+        F.last(own, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("_seen"),
+        F.lead(F.lit(1)).over(ordered).isNull().alias("_bucket_end"),
+    )
+    # As in previous_row, the summary carries every column so both branches share a shuffle.
+    whole = F.struct(*b.columns).alias("_row")
+    ends = b.where("_bucket_end").select(*key, "_bucket", whole)
+    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select("*", *(F.coalesce(F.sum(F.col("_row")["_sum_" + t]).over(earlier), F.lit(0)).alias("_before_" + t) for t in totals))
+    row = F.col("_row")
+    last = F.when(row["_mark"], F.struct(*(row[c].alias(c) for c in carry), *(row["_sum_" + t].alias("_sum_" + t) for t in totals))).otherwise(row["_seen"])
+
+    def placed(seen: Column) -> Column:
+        """A marked row with sums that run from the first bucket on."""
+        return F.when(seen.isNotNull(), F.struct(*(seen[c].alias(c) for c in carry), *((seen["_sum_" + t] + F.col("_before_" + t)).alias("_sum_" + t) for t in totals)))
+
+    ends = ends.select(*key, "_bucket", *("_before_" + t for t in totals), F.last(placed(last), ignorenulls=True).over(earlier).alias("_seen_before"))
+    joined = b.join(ends, [*key, "_bucket"]).withColumn("_seen", F.coalesce(placed(F.col("_seen")), F.col("_seen_before")))
+    return joined.select(
+        *df.columns,
+        F.col("_seen").isNotNull().alias("_has_prev"),
+        *(F.col("_seen")[c].alias("prev_" + c) for c in carry),
+        *((F.col("_before_" + t) + F.col("_sum_" + t) - F.col("_seen")["_sum_" + t]).alias("since_" + t) for t in totals),
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripflow.functions import formatting
 from tripflow.functions.geodesic import geodesic_km as _geodesic_km
 from tripflow.operators import lookups, pairs
-from tripflow.plans import pair_reports
+from tripflow.plans import ingest, pair_reports
 from tripflow.session import checkpoint_dir
 from tripflow.sinks.text import write_single_file
 from tripflow.sources import tables
@@ -126,10 +126,35 @@ def text_sink(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def _lines_of(spark: SparkSession, paths: tuple[str, str]) -> DataFrame:
+    """(report, value) of both report files."""
+    counts, totals = (spark.read.text(path).select(F.lit(path.rsplit("/", 1)[1]).alias("report"), "value") for path in paths)
+    return counts.unionByName(totals)
+
+
 def both_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write both reports from one read of the trips, and read the two files back."""
-    out = _fresh_folder(spark, "reports")
-    easy, hard = pair_reports.write_reports(spark, folder, out)
-    return spark.read.text(easy).select(F.lit("easy_test.txt").alias("report"), "value").unionByName(
-        spark.read.text(hard).select(F.lit("hard_test.txt").alias("report"), "value")
-    )
+    return _lines_of(spark, pair_reports.write_reports(spark, folder, _fresh_folder(spark, "reports")))
+
+
+def republish_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Both reports over the delivered rentals, replaced by those over the rentals merged with the journey files.
+
+    Returns the lines that the two files hold in the end.
+    """
+    out = _fresh_folder(spark, "republished")
+    pair_reports.write_reports(spark, folder, out)
+    merged = tables.as_trips(ingest.upsert_rentals(spark, folder))
+    return _lines_of(spark, pair_reports.write_reports_of(merged, tables.load_stations(spark, folder), out))
+
+
+# A DuckDB statement of the last result, over views named after the tables.
+
+_MERGED_COUNTS_SQL = pair_reports.RIDE_COUNTS_SQL.replace("FROM hires", f"FROM ({ingest.UPSERT_RENTALS_SQL})")
+
+REPUBLISH_REPORTS_SQL = f"""
+SELECT 'easy_test.txt' AS report, concat_ws(',', start_station_id, end_station_id, ride_count) AS value FROM ({_MERGED_COUNTS_SQL})
+UNION ALL
+SELECT 'hard_test.txt', concat_ws(',', start_station_id, end_station_id, ride_count, printf('%.2f', total_km))
+FROM ({pair_reports.PAIR_TOTALS_SQL.replace(pair_reports.RIDE_COUNTS_SQL, _MERGED_COUNTS_SQL)})
+"""
