@@ -1,95 +1,80 @@
-"""Daily rebalancing plan: van moves from docks that gain bikes to nearby docks that lose them.
-
-For each day, a dock's net flow (arrivals minus departures) says how many bikes
-it gains; docks gaining bikes supply them and docks losing bikes need them.
-Moves are allocated greedily, shortest distance first: each candidate move
-between a supplying and a needing dock within ``radius_km`` takes as many bikes
-as both still have. Nearest-first allocation keeps van kilometres low. What is then
-left, far from any match, is laid out along a line of neighbouring map cells: the
-running totals of bikes to give and to get say who sends to whom. So each day moves
-the smaller of its total surplus and total deficit.
-
-Candidate pairs come from the grid spatial join (docks within the radius), so a
-day's allocation sees at most the docks times their neighbours, however many
-rides the day has; only that small allocation step runs in pandas, one day per
-group.
+"""Daily rebalancing plan: van moves from docks that gain bikes to docks that lose them, with the fewest bike-kilometres.
+
+For each day, a dock's net flow (arrivals minus departures) says how many bikes it gains. Docks that gain bikes
+supply them and docks that lose bikes need them; each day moves the smaller of the two totals. The plan is within
+0.01% of the least sum of bikes times kilometres.
+
+A day's plan needs all docks of the day together, a bounded table however many rides there are. Some days share a
+task and are planned side by side (``tripflow.operators.transport``); Spark spreads the rest.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.geodesic import geodesic_km
-from tripflow.operators.lookups import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
-from tripflow.operators.spatial import pairs_within
+from tripflow.operators.lookups import broadcast_if_small
+from tripflow.operators.pairs import with_pair_km
+from tripflow.operators.spatial import ecef_km
+from tripflow.operators.transport import least_cost_units
 from tripflow.plans.ride_stats import station_daily_flows
 from tripflow.sources import tables
 from tripflow.sources.stations import station_points
 from tripflow.storage import stored
 
-PLAN_SCHEMA = "day date, from_station bigint, to_station bigint, bikes bigint, km double"
-
-
-def _allocate(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy nearest-first allocation for one day's candidate moves."""
-    pdf = pdf.sort_values(["km", "from_station", "to_station"], kind="mergesort")
-    supply = dict(zip(pdf["from_station"], pdf["supply"]))
-    demand = dict(zip(pdf["to_station"], pdf["demand"]))
-    rows = []
-    for day, a, b, km in zip(pdf["day"], pdf["from_station"], pdf["to_station"], pdf["km"]):
-        n = min(supply[a], demand[b])
-        if n > 0:
-            supply[a] -= n
-            demand[b] -= n
-            rows.append((day, a, b, n, km))
-    return pd.DataFrame(rows, columns=["day", "from_station", "to_station", "bikes", "km"])
-
-
-def rebalancing_plan(
-    spark: SparkSession,
-    folder: str,
-    radius_km: float = 3.0,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Per day, the bikes to move from docks that gained them to docks that lost them, near ones first."""
-    points = broadcast_if_small(station_points(tables.load_stations(spark, folder)), max_broadcast_rows)
-    flows = stored(station_daily_flows(spark, folder).where(F.col("net") != 0).join(points.select(F.col("id").alias("station_id")), "station_id").select("day", "station_id", "net"))
-    near = pairs_within(station_points(tables.load_stations(spark, folder)), radius_km)
-    both_ways = stored(near.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "km").unionByName(
-        near.select(F.col("id_b").alias("a"), F.col("id_a").alias("b"), "km")
-    ))
-    both_ways = broadcast_if_small(both_ways, max_broadcast_rows)
-    supply = flows.where(F.col("net") > 0).select(F.col("station_id").alias("a"), "day", F.col("net").alias("supply"))
-    demand = flows.where(F.col("net") < 0).select(F.col("station_id").alias("b"), "day", (-F.col("net")).alias("demand"))
-    cand = supply.join(both_ways, "a").join(demand, ["b", "day"]).select(
-        "day", F.col("a").alias("from_station"), F.col("b").alias("to_station"), "km", "supply", "demand"
-    )
-    moved = stored(cand.groupBy("day").applyInPandas(_allocate, PLAN_SCHEMA))
-    return moved.unionByName(_far_moves(flows, moved, points))
-
-
-def _far_moves(flows: DataFrame, moved: DataFrame, points: DataFrame) -> DataFrame:
-    """Matches what ``moved`` leaves of each day's flows by running totals along the map."""
-    done = moved.select("day", F.col("from_station").alias("station_id"), (-F.col("bikes")).alias("change")).unionByName(
-        moved.select("day", F.col("to_station").alias("station_id"), F.col("bikes").alias("change"))
-    )
-    change = done.groupBy("day", "station_id").agg(F.sum("change").alias("change"))
-    left = flows.join(change, ["day", "station_id"], "left").withColumn("net", F.col("net") + F.coalesce("change", F.lit(0)))
-    left = left.where("net <> 0").join(points.withColumnRenamed("id", "station_id"), "station_id").withColumn("gives", F.col("net") > 0)
-    line = Window.partitionBy("day", "gives").orderBy(F.round("latitude", 1), "longitude", "station_id")
-    ends = left.withColumn("end", F.sum(F.abs("net")).over(line))
-    # Between two ends of either kind, the bikes go from the next giver to the next taker.
-    order = Window.partitionBy("day").orderBy("end", "gives", "station_id")
-    ahead = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    place = F.struct("station_id", "latitude", "longitude")
-    cut = ends.select(
-        "day",
-        (F.col("end") - F.coalesce(F.lag("end").over(order), F.lit(0))).alias("bikes"),
-        F.first(F.when(F.col("gives"), place), ignorenulls=True).over(ahead).alias("a"),
-        F.first(F.when(~F.col("gives"), place), ignorenulls=True).over(ahead).alias("b"),
-    ).where("bikes > 0 AND a IS NOT NULL AND b IS NOT NULL")
-    flat = cut.select("day", "bikes", F.col("a.station_id").alias("from_station"), F.col("b.station_id").alias("to_station"), *(F.col(f"{e}.{c}").alias(f"{e}_{c}") for e in "ab" for c in ("latitude", "longitude")))
-    km = geodesic_km("a_latitude", "a_longitude", "b_latitude", "b_longitude")
-    return flat.select("day", "from_station", "to_station", F.col("bikes").cast("bigint").alias("bikes"), km.alias("km"))
+DAYS_TOGETHER = 16
+_EARTH_KM = 6371.0
+
+
+def _planned(flows: pd.DataFrame) -> pd.DataFrame:
+    """The moves of some days, from rows of (day, station_id, net, x, y, z)."""
+    flows = flows.sort_values(["day", "station_id"])
+    day = flows["day"].rank(method="dense").to_numpy(int) - 1
+    sides = []
+    for gives in (True, False):
+        own = ((flows["net"] > 0) == gives).to_numpy()
+        at = flows[own].groupby("day").cumcount().to_numpy(int)
+        shape = day.max() + 1, at.max(initial=-1) + 1
+        bikes, ids, points = np.zeros(shape, np.int64), np.zeros(shape, np.int64), np.zeros((*shape, 3))
+        bikes[day[own], at] = flows["net"][own].abs()
+        ids[day[own], at] = flows["station_id"][own]
+        points[day[own], at] = flows[["x", "y", "z"]][own]
+        sides.append((bikes, ids, points))
+    (give, senders, a), (need, places, b) = sides
+    straight = np.sqrt(sum((a[:, :, None, k] - b[:, None, :, k]) ** 2 for k in range(3)))
+    km = 2 * _EARTH_KM * np.arcsin(np.minimum(straight / (2 * _EARTH_KM), 1))
+    moves = least_cost_units(km, give, need, tolerance=5e-5)
+    d, i, j = np.nonzero(moves)
+    return pd.DataFrame({"day": np.sort(flows["day"].unique())[d], "from_id": senders[d, i], "to_id": places[d, j], "bikes": moves[d, i, j]})
+
+
+def planned_moves(flows: DataFrame, points: DataFrame) -> DataFrame:
+    """(day, from_id, to_id, bikes, km) for (day, station_id, net) and (id, latitude, longitude).
+
+    Docks without a point take no part. Each pair of docks has at most one move a day.
+    """
+    located = points.select(F.col("id").alias("station_id"), *(c.alias(n) for n, c in zip("xyz", ecef_km(F.col("latitude"), F.col("longitude")), strict=True)))
+    uneven = flows.where("net <> 0").select("day", "station_id", "net").join(broadcast_if_small(located), "station_id")
+    together = F.floor(F.unix_date("day") / DAYS_TOGETHER)
+    moves = stored(uneven.groupBy(together).applyInPandas(_planned, "day date, from_id bigint, to_id bigint, bikes bigint"))
+    used = moves.select(F.col("from_id").alias("start_station_id"), F.col("to_id").alias("end_station_id")).distinct()
+    km = with_pair_km(used, points, on_unknown="drop").select(F.col("start_station_id").alias("from_id"), F.col("end_station_id").alias("to_id"), "km")
+    return moves.join(km, ["from_id", "to_id"]).select("day", "from_id", "to_id", "bikes", "km")
+
+
+def rebalancing_plan_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the bikes to move between each two docks, with the fewest bike-kilometres in all."""
+    return planned_moves(station_daily_flows(spark, folder), station_points(tables.load_stations(spark, folder)))
+
+
+def rebalancing_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily plan for the vans: which docks to take bikes from, where to bring them, and how far apart these are."""
+    moves = rebalancing_plan_moves(spark, folder)
+    return moves.select("day", F.col("from_id").alias("from_station"), F.col("to_id").alias("to_station"), "bikes", "km")
+
+
+def rebalancing_plan_least_km(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many bikes have to be moved to level out the docks, and the fewest bike-kilometres that takes."""
+    return rebalancing_plan_moves(spark, folder).groupBy("day").agg(F.sum("bikes").alias("bikes"), F.sum(F.col("bikes") * F.col("km")).alias("least_km"))
