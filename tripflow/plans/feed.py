@@ -16,6 +16,7 @@ from tripflow.functions.time import utc_date, utc_hour
 from tripflow.operators.lookups import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small, spread_for_compute
 from tripflow.operators.sequences import fill_forward, previous_row
 from tripflow.plans.geodesic_sql import GEODESIC_CTES, STATION_POINTS_SQL
+from tripflow.sinks.published import publish_table, published_table
 from tripflow.sources import tables
 from tripflow.sources.rentals import current_rentals
 from tripflow.sources.stations import station_points
@@ -119,17 +120,61 @@ def _versions(f: DataFrame, attrs: list[str]) -> DataFrame:
     return p.where(changed).select("station_id", F.col("observed_at").alias("valid_from"), *attrs)
 
 
-def station_history(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per version of a dock's (name, latitude, longitude), with its validity interval."""
-    f = _polls(spark, folder, ["name", "latitude", "longitude"]).where(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    )
-    v = _versions(f, ["name", "latitude", "longitude"])
+HISTORY_FIELDS = ["name", "latitude", "longitude"]
+
+
+def _located(feed: DataFrame) -> DataFrame:
+    """The rows that say where a dock is, each once."""
+    rows = feed.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return rows.select(*_POLL_KEY, *HISTORY_FIELDS).dropDuplicates(_POLL_KEY)
+
+
+def history_of(feed: DataFrame) -> DataFrame:
+    """(station_id, name, latitude, longitude, valid_from, valid_to, is_current): one row per version of a dock."""
+    return _with_ends(_versions(_located(feed), HISTORY_FIELDS))
+
+
+def _with_ends(versions: DataFrame) -> DataFrame:
     # A dock has one row per version here, far fewer than its polls.
     nxt = F.lead("valid_from").over(Window.partitionBy("station_id").orderBy("valid_from"))
-    return v.select(
-        "station_id", "name", "latitude", "longitude", "valid_from", nxt.alias("valid_to")
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    return versions.select("station_id", *HISTORY_FIELDS, "valid_from", nxt.alias("valid_to")).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def merge_into_history(arrived: DataFrame, feed: DataFrame, root: str) -> None:
+    """Merge newly arrived feed rows into the history table published under ``root``.
+
+    A dock whose rows are all later than those merged before goes on from its current version, which is closed if
+    something changed. A row that comes late can split an old version, so the history of its dock is taken from
+    ``feed`` again, which holds all rows so far, ``arrived`` included. Merging rows again changes nothing.
+    """
+    spark = feed.sparkSession
+    stored = published_table(spark, root)
+    if stored is None:
+        seen = _located(feed).groupBy("station_id").agg(F.max("observed_at").alias("last_seen"))
+        publish_table(history_of(feed).join(seen, "station_id"), root)
+        return
+    new = _located(arrived)
+    touched = new.groupBy("station_id").agg(F.min("observed_at").alias("first"), F.max("observed_at").alias("last"))
+    touched = touched.join(stored.where("is_current").select("station_id", "last_seen"), "station_id", "left").withColumn("late", F.coalesce(F.col("first") <= F.col("last_seen"), F.lit(False)))
+    late = touched.where("late").select("station_id")
+    again = _versions(_located(feed).join(late, "station_id", "left_semi"), HISTORY_FIELDS)
+    kept = stored.join(late, "station_id", "left_anti")
+    current = kept.where("is_current").select("station_id", F.col("valid_from").alias("observed_at"), *HISTORY_FIELDS)
+    going_on = _versions(new.join(late, "station_id", "left_anti").unionByName(current), HISTORY_FIELDS)
+    versions = kept.where("NOT is_current").select("station_id", "valid_from", *HISTORY_FIELDS).unionByName(going_on).unionByName(again)
+    seen = stored.where("is_current").select("station_id", "last_seen").unionByName(touched.select("station_id", F.col("last").alias("last_seen")))
+    publish_table(_with_ends(versions).join(seen.groupBy("station_id").agg(F.max("last_seen").alias("last_seen")), "station_id"), root)
+
+
+def stored_history(spark: SparkSession, root: str) -> DataFrame | None:
+    """The history table under ``root`` as last merged, or None if nothing was."""
+    stored = published_table(spark, root)
+    return None if stored is None else stored.drop("last_seen")
+
+
+def station_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per version of a dock's (name, latitude, longitude), with its validity interval."""
+    return history_of(tables.station_feed(spark, folder, [*_POLL_KEY, *HISTORY_FIELDS]))
 
 
 def station_upsert(spark: SparkSession, folder: str) -> DataFrame:

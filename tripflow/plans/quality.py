@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.time import utc_date
@@ -34,13 +34,21 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     delay = F.floor(
         (F.unix_micros("loaded_at") - F.unix_micros(F.coalesce("end_date", "start_date"))) / 1_000_000
     ).cast("bigint")
-    d = h.select(utc_date("loaded_at").alias("load_day"), delay.alias("delay"))
-    # The discrete percentile is exact: the smallest delay with at least 99% of rows at or below it.
-    return d.groupBy("load_day").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("delay") > TWO_DAYS_S, 1)).alias("late_rows"),
-        F.max("delay").alias("max_delay_s"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY delay)").cast("bigint").alias("p99_delay_s"),
+    delays = h.groupBy(utc_date("loaded_at").alias("load_day"), delay.alias("delay")).agg(F.count("*").alias("rows"))
+    # The percentile is exact: whole hours are counted first, then the seconds of the hour in which the cut lies.
+    delays = delays.withColumn("hour", F.floor(F.col("delay") / 3600))
+    hours = delays.groupBy("load_day", "hour").agg(
+        F.sum("rows").alias("n"), F.sum(F.when(F.col("delay") > TWO_DAYS_S, F.col("rows")).otherwise(0)).alias("late"), F.max("delay").alias("longest")
+    )
+    day = Window.partitionBy("load_day")
+    so_far = F.sum("n").over(day.orderBy("hour"))
+    totals = [F.sum("n").over(day).alias("total"), F.sum("late").over(day).alias("late_rows"), F.max("longest").over(day).alias("max_delay_s")]
+    hours = hours.select("load_day", "hour", (so_far - F.col("n")).alias("before"), so_far.alias("so_far"), *totals)
+    cut = hours.withColumn("wanted", F.ceil(F.col("total") * 99 / 100)).where("before < wanted AND wanted <= so_far")
+    within = F.col("before") + F.sum("rows").over(day.orderBy("delay"))
+    reached = delays.join(cut, ["load_day", "hour"]).withColumn("within", within).where("within >= wanted")
+    return reached.groupBy("load_day").agg(
+        F.first("total").alias("rows"), F.first("late_rows").alias("late_rows"), F.first("max_delay_s").alias("max_delay_s"), F.min("delay").alias("p99_delay_s")
     )
 
 

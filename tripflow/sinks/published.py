@@ -11,7 +11,7 @@ import json
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.sinks.text import _fs
 
@@ -30,18 +30,25 @@ def _path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/_version-{version:010d}.json"
 
 
-def published(spark: SparkSession, root: str) -> dict | None:
-    """What the last version under ``root`` says of itself, or None if there is none."""
-    versions = _versions(spark, root)
-    if not versions:
-        return None
-    fs, path, jvm = _fs(spark, _path(root, versions[-1]))
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+def _read(spark: SparkSession, path: str) -> dict:
+    fs, file, jvm = _fs(spark, path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(file), "UTF-8"))
     text = reader.readLine()
     reader.close()
     return json.loads(text)
 
 
+def published(spark: SparkSession, root: str) -> dict | None:
+    """What the last version under ``root`` says of itself, or None if there is none."""
+    versions = _versions(spark, root)
+    return _read(spark, _path(root, versions[-1])) if versions else None
+
+
+def all_published(spark: SparkSession, root: str) -> list[dict]:
+    """What every version under ``root`` says of itself, oldest first."""
+    return [_read(spark, _path(root, version)) for version in _versions(spark, root)]
+
+
 def publish(spark: SparkSession, root: str, state: dict) -> None:
     """Make ``state`` the last version under ``root``. Raises ``OSError`` if another run took its number."""
     fs, path, jvm = _fs(spark, _path(root, max(_versions(spark, root), default=0) + 1))
@@ -51,3 +58,16 @@ def publish(spark: SparkSession, root: str, state: dict) -> None:
     out.close()
     if fs.exists(path) or not fs.rename(staged, path):
         raise OSError(f"could not publish {path}")
+
+
+def publish_table(table: DataFrame, root: str) -> None:
+    """Write ``table`` as the next version under ``root``. It may be made from the last one."""
+    path = f"{root.rstrip('/')}/table-{uuid.uuid4().hex}"
+    table.write.mode("errorifexists").parquet(path)
+    publish(table.sparkSession, root, {"table": path})
+
+
+def published_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The last version of the table under ``root``, or None if there is none."""
+    state = published(spark, root)
+    return spark.read.parquet(state["table"]) if state else None

@@ -2,9 +2,9 @@
 
 Each job reads its table as a stream of Parquet files, keeps its state in a
 checkpoint folder (so a restart resumes where it stopped, without counting a row
-twice) and writes its output table through ``foreachBatch`` to Parquet, which is
-idempotent per micro-batch: a batch replayed after a failure overwrites its own
-output instead of adding to it. ``run_*`` functions drain the available input
+twice) and writes its output table through ``foreachBatch`` to Parquet. A batch that
+comes again after a failure changes nothing: it is either skipped or replaces the table
+by the same one. ``run_*`` functions drain the available input
 and stop; the query functions run them into fresh folders under the shared
 checkpoint folder and return the final table.
 """
@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.session import checkpoint_dir
+from tripflow.sinks.keyed import keyed_table, upsert
+from tripflow.sinks.published import all_published, publish, published
 from tripflow.sources import tables
 
 LATENESS = "48 hours"
+_HOUR = 3_600_000_000  # microseconds
 
 
 def _stream(spark: SparkSession, folder: str, name: str, columns: list[str], files_per_batch: int = 1000) -> DataFrame:
@@ -34,14 +37,9 @@ def _stream(spark: SparkSession, folder: str, name: str, columns: list[str], fil
     return reader.option("pathGlobFilter", target.getName()).parquet(folder).select(*columns)
 
 
-def _batch_writer(out_path: str, overwrite: bool):
-    """foreachBatch sink: each batch goes to its own sub-folder, so a replayed batch replaces itself."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        target = out_path if overwrite else f"{out_path}/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(target)
-
-    return write
+def _whole_table(batch: DataFrame, out_path: str) -> None:
+    """A batch that holds the whole table takes the place of the last one."""
+    batch.write.mode("overwrite").parquet(out_path)
 
 
 def _fresh(spark: SparkSession, what: str) -> tuple[str, str]:
@@ -49,12 +47,42 @@ def _fresh(spark: SparkSession, what: str) -> tuple[str, str]:
     return f"{root}/out", f"{root}/state"
 
 
+WINDOW_KEY = ["station_id", "window_start"]
+
+
+def _close_windows(out_path: str):
+    """foreachBatch sink: windows that can't change any more are appended once, the others wait in a small table."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        state = published(spark, out_path) or {"batch": -1, "newest": None}
+        if batch_id <= state["batch"]:  # comes again after a restart
+            return
+        rows = batch
+        if "open" in state:
+            rows = rows.unionByName(spark.read.schema(batch.schema).parquet(state["open"]))
+        rows = rows.groupBy(*WINDOW_KEY).agg(F.max("departures").alias("departures")).persist()  # counts only grow
+        try:
+            newest = rows.agg(F.unix_micros(F.max("window_start"))).first()[0]
+            newest = max((t for t in (newest, state["newest"]) if t is not None), default=None)
+            # The next batch can't reach windows that end two days or more before the newest one begins.
+            closed = F.coalesce(F.unix_micros("window_start") + _HOUR + 48 * _HOUR <= F.lit(newest), F.lit(False))
+            path = f"{out_path}/batch-{batch_id}-{uuid.uuid4().hex}"
+            rows.where(closed).write.parquet(f"{path}/closed")
+            rows.where(~closed).write.parquet(f"{path}/open")
+        finally:
+            rows.unpersist()
+        publish(spark, out_path, {"batch": batch_id, "newest": newest, "closed": f"{path}/closed", "open": f"{path}/open"})
+
+    return write
+
+
 def run_hourly_departures(stream: DataFrame, out_path: str, state_path: str) -> None:
     """Departures per station and UTC hour; rows more than two days late are dropped.
 
     The watermark on start_date lets the engine drop a window's state once no
-    on-time row can reach it any more; windows are emitted as they change
-    (update mode), each emission carrying the window's running count.
+    on-time row can reach it any more. Such a window is written to the table of
+    finished windows, once; those that may still grow are kept beside it.
 
     Files that arrive far out of order can push the watermark past rows that were
     delivered in time. That raises an error instead of losing them.
@@ -71,21 +99,26 @@ def run_hourly_departures(stream: DataFrame, out_path: str, state_path: str) ->
     q = (
         out.writeStream.outputMode("update")
         .option("checkpointLocation", state_path)
-        .foreachBatch(_batch_writer(out_path, overwrite=False))
+        .foreachBatch(_close_windows(out_path))
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
-    lost = sum(state["numRowsDroppedByWatermark"] for progress in q.recentProgress for state in progress["stateOperators"])
-    if lost:
+    dropped, done = {}, False
+    while not done:  # only the last reports are kept, so they are read along the way
+        done = q.awaitTermination(2)
+        dropped |= {p["batchId"]: sum(state["numRowsDroppedByWatermark"] for state in p["stateOperators"]) for p in q.recentProgress}
+    if lost := sum(dropped.values()):
         raise RuntimeError(f"{lost} rows delivered in time came after the watermark; read more files in each batch")
 
 
-def _latest_emission(spark: SparkSession, out_path: str, key: list[str], value: list[str]) -> DataFrame:
-    """The last emitted row per key across all batch folders."""
-    emitted = spark.read.parquet(out_path)
-    latest = emitted.groupBy(*key).agg(F.max_by(F.struct(*value), "batch").alias("v"))
-    return latest.select(*key, *[F.col(f"v.{c}").alias(c) for c in value])
+def finished_windows(spark: SparkSession, out_path: str) -> DataFrame:
+    """The hourly departures that are final."""
+    return spark.read.parquet(*(state["closed"] for state in all_published(spark, out_path)))
+
+
+def open_windows(spark: SparkSession, out_path: str) -> DataFrame:
+    """The hourly departures of the last days, as counted so far."""
+    return spark.read.parquet(published(spark, out_path)["open"])
 
 
 def stream_hourly_departures(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +126,7 @@ def stream_hourly_departures(spark: SparkSession, folder: str) -> DataFrame:
     out, state = _fresh(spark, "hourly-departures")
     cols = ["rental_id", "start_station_id", "start_date", "loaded_at"]
     run_hourly_departures(_stream(spark, folder, "hires", cols), out, state)
-    return _latest_emission(spark, out, ["station_id", "window_start"], ["departures"])
+    return finished_windows(spark, out).unionByName(open_windows(spark, out))
 
 
 def run_pair_counts(stream: DataFrame, out_path: str, state_path: str) -> None:
@@ -104,7 +137,7 @@ def run_pair_counts(stream: DataFrame, out_path: str, state_path: str) -> None:
     q = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", state_path)
-        .foreachBatch(_batch_writer(out_path, overwrite=True))
+        .foreachBatch(lambda batch, _: _whole_table(batch, out_path))
         .trigger(availableNow=True)
         .start()
     )
@@ -122,13 +155,11 @@ STATUS_COLUMNS = ["observed_at", "nb_bikes", "nb_ebikes", "nb_empty_docks", "nb_
 
 
 def run_latest_status(stream: DataFrame, out_path: str, state_path: str) -> None:
-    """Latest status per dock; each batch emits the docks it changed, upserted downstream by batch order."""
-    latest = stream.groupBy("station_id").agg(F.max_by(F.struct(*STATUS_COLUMNS), "observed_at").alias("s"))
-    out = latest.select("station_id", *[F.col(f"s.{c}").alias(c) for c in STATUS_COLUMNS])
+    """Keep the status table under ``out_path`` at the latest row of every dock. Only docks that report are rewritten."""
     q = (
-        out.writeStream.outputMode("update")
-        .option("checkpointLocation", state_path)
-        .foreachBatch(_batch_writer(out_path, overwrite=False))
+        stream.select("station_id", *STATUS_COLUMNS)
+        .writeStream.option("checkpointLocation", state_path)
+        .foreachBatch(lambda batch, batch_id: upsert(batch, batch_id, out_path, "station_id", "observed_at"))
         .trigger(availableNow=True)
         .start()
     )
@@ -138,8 +169,10 @@ def run_latest_status(stream: DataFrame, out_path: str, state_path: str) -> None
 def stream_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     """The live board: latest reported status of every dock after draining the feed stream."""
     out, state = _fresh(spark, "latest-status")
-    run_latest_status(_stream(spark, folder, "station_feed", ["station_id", *STATUS_COLUMNS]), out, state)
-    return _latest_emission(spark, out, ["station_id"], STATUS_COLUMNS)
+    stream = _stream(spark, folder, "station_feed", ["station_id", *STATUS_COLUMNS])
+    run_latest_status(stream, out, state)
+    board = keyed_table(spark, out)
+    return spark.createDataFrame([], stream.schema) if board is None else board
 
 
 # DuckDB statement of the final drained result.
