@@ -183,7 +183,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Words part at ASCII white space and count without regard to the case of A to Z. A text of fewer than five
     words is one shingle; a null or wordless one has none and is linked with nothing. ``component_id`` is the
-    smallest doc_id that links lead to, the row's own included; it is null where the row has no id.
+    smallest doc_id that links lead to, the row's own included; it is null where the row has no id. Repeated rows
+    each get the same figures.
     """
     digests = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_digests, "doc_id long, n_shingles long, key1 long, key2 long, sample array<long>").withColumn("row", F.monotonically_increasing_id()))
     usable = digests.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -194,7 +195,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     common = stored(sampled.groupBy("shingle").count().where("count > 1").select("shingle"))
     near = sampled.join(common, "shingle").groupBy("class", "n").count().where("5 * count >= 2 * n").select("class")
     wanted = classes.join(near, "class").select("doc_id", "class", "key1", "key2")
-    sets = stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").mapInArrow(_sets, "class long, size long, shingles array<long>, sketch array<long>"))
+    sets = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").mapInArrow(_sets, "class long, size long, shingles array<long>, sketch array<long>")
+    sets = stored(sets.withColumn("row", F.monotonically_increasing_id()))
+    repeated = stored(sets.groupBy("class").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1").select("class", "first"))
+    if not repeated.isEmpty():  # the document that stands for a class is there several times
+        sets = stored(sets.join(repeated, "class", "left").where("first IS NULL OR row = first").drop("first"))
+    sets = sets.drop("row")
 
     linked = classes.select("key1", "key2", "class", "doc_id").join(_links(sets).withColumnRenamed("node", "class"), "class", "left")
     linked = stored(linked.withColumn("component", F.coalesce("component", "class")))
