@@ -205,7 +205,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     settled = shared.where("settled").select("doc_id", "key", F.lit(ALL).cast("long").alias("strings"))
     opened = shared.where("NOT settled")
 
-    listed = opened.groupBy("doc_id").agg(F.collect_list(F.struct("key", "anchor")).alias("listed"))
+    listed = opened.groupBy("doc_id").agg(F.collect_set(F.struct("key", "anchor")).alias("listed"))
     wanted = texts.join(listed, "doc_id")
     frames = stored(wanted.select("doc_id", "text", "listed").mapInArrow(_frames, "anchor long, key long, doc_id long, lead int, size int, frame binary"))
     wide = stored(frames.groupBy("anchor").count().where(F.col("count") > WIDE).select("anchor"))
@@ -218,7 +218,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     later = strings.join(smallest, "string").where("doc_id > smallest")
     later = later.groupBy("doc_id", "key").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("strings"))
 
-    verdicts = settled.union(compared).union(later).groupBy("doc_id").agg(F.collect_list(F.struct("key", "strings")).alias("listed"))
+    verdicts = settled.union(compared).union(later).groupBy("doc_id").agg(F.collect_set(F.struct("key", "strings")).alias("listed"))
     listed = verdicts.withColumnRenamed("doc_id", "_id")
     judged = docs.join(listed, docs["doc_id"] == listed["_id"], "left").select(F.struct(*others).alias("row"), "text", "listed")
     kind = judged.schema["row"].dataType.simpleString()
