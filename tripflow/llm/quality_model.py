@@ -64,7 +64,7 @@ def quality_forest(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -
     """Trees trained on at most ``max_rows`` labelled documents, picked by a hash of their ids.
 
     ``labels`` has doc_id and quality (0 or 1); rows with a null in either are not used,
-    and an id counts once. More rows would change the forest little; the bound keeps
+    and an id counts once, however often its document or label is repeated. More rows would change the forest little; the bound keeps
     training small on any corpus.
     """
     picked = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -75,10 +75,11 @@ def quality_forest(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -
         for batch in slices(batches):
             rows = text_statistics(batch.column("text"))
             flat = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), width).cast(pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([flat, batch.column("quality").cast(pa.int32())], ["row", "quality"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), flat, batch.column("quality").cast(pa.int32())], ["doc_id", "row", "quality"])
 
-    labelled = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "quality")
-    found = labelled.mapInArrow(measure, "row array<double>, quality int").toPandas()
+    labelled = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(picked), "doc_id")
+    measured = labelled.mapInArrow(measure, "doc_id long, row array<double>, quality int")
+    found = measured.groupBy("doc_id").agg(F.min(F.struct("row", "quality")).alias("one")).select("one.*").toPandas()
     rows = np.array(found["row"].tolist(), float).reshape(-1, width)
     order = np.lexsort(rows.T)  # the same forest in whatever order the rows arrive
     return train(rows[order], found["quality"].to_numpy(float)[order])
