@@ -80,14 +80,20 @@ def base_failed() -> Column:
 
 
 def order_rules(docs: DataFrame, rules: Mapping[str, str] = RULES, sample_rows: int = 1000) -> list[str]:
-    """The names of ``rules`` by rejections for each second of work on the first ``sample_rows`` documents by a hash."""
-    sample = stored(with_counts(docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)))
-    value = {}
-    for name, rule in rules.items():
+    """The names of ``rules`` by rejections for each second of work on the first ``sample_rows`` documents by a hash.
+
+    The time that a job takes without any rule doesn't count.
+    """
+    picked = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    sample = stored(with_counts(docs.join(F.broadcast(picked), "doc_id", "left_semi").dropDuplicates(["doc_id"])))
+
+    def rejections(rule: str) -> tuple[int, float]:
         began = time.perf_counter()
-        rejected = sample.where(rule).count()
-        value[name] = rejected / (time.perf_counter() - began)
-    return sorted(rules, key=lambda name: -value[name])
+        return sample.where(rule).count(), time.perf_counter() - began
+
+    idle = min(rejections("length(text) < 0")[1] for _ in range(2))
+    found = {name: rejections(rule) for name, rule in rules.items()}
+    return sorted(rules, key=lambda name: -found[name][0] / max(found[name][1] - idle, 1e-3))
 
 
 def with_verdict(docs: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
