@@ -223,7 +223,10 @@ def page_forest(pages: DataFrame, max_pages: int = 1000) -> Forest:
     An element counts as part of the article if the innermost mark around it says so. For every
     third page the marks are left out of what the trees see.
     """
-    picked = pages.select("page_id", "html").where("html IS NOT NULL").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+    order = F.xxhash64("page_id"), "page_id"
+    pages = pages.select("page_id", "html").where("html IS NOT NULL")
+    ids = pages.select("page_id").orderBy(*order).limit(max_pages)  # so that only pages of the sample move
+    picked = pages.join(F.broadcast(ids), "page_id", "left_semi").orderBy(*order).limit(max_pages)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
