@@ -92,7 +92,9 @@ def nearest_vectors(
     The pivots are ``pivots`` vectors picked by a hash of their ids. All vectors are indexed, in at least 16 shards
     of about ``shard_rows``. In each shard the share ``reranked`` is compared exactly, and 64 vectors at least.
     """
-    first = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
+    order = F.xxhash64("vec_id"), "vec_id"
+    ids = vectors.select("vec_id").orderBy(*order).limit(pivots)  # so that only the pivots move
+    first = vectors.join(F.broadcast(ids), "vec_id", "left_semi").orderBy(*order).limit(pivots).collect()
     if not first:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     anchors = np.array([r.embedding for r in first])
