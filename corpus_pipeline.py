@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import mixing, near_duplicates, packing, quality_model, repeated_text
 from tripflow.llm.queries import byte_tokenizer
-from tripflow.storage import stored
+from tripflow.storage import free_shuffles, stored
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,6 +39,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that stand in an earlier one; those with nothing left go."""
+    free_shuffles(spark)  # those of the stage before
     cleaned = repeated_text.without_repeats(docs).where("n_removed < n_bytes OR n_bytes = 0")
     cleaned = cleaned.withColumn("text", repeated_text.kept_text()).withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.select(*docs.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.session import checkpoint_dir
 
@@ -20,3 +20,12 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have the executors delete the shuffle files of finished work.
+
+    Spark deletes them once the driver's JVM has collected the plans they belong to, which a driver with little
+    to do seldom gets round to. Call this after storing the result of a large shuffle.
+    """
+    spark.sparkContext._jvm.System.gc()
