@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.hashing import ByteHashes, slices, text_bytes
-from tripflow.storage import stored
+from tripflow.storage import free_shuffles, stored
 
 LENGTH = 50
 ANCHOR = 20
@@ -202,6 +202,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     around, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "key")
     shared = anchors.repartition("anchor").withColumns({"smallest": F.min("doc_id").over(equal), "low": F.min("key").over(around), "high": F.max("key").over(around)})
     shared = stored(shared.where("doc_id > smallest OR low < high").selectExpr("anchor", "key", "doc_id", "doc_id > smallest AS settled"))
+    free_shuffles(docs.sparkSession)  # every anchor of every text went through this one
     settled = shared.where("settled").select("doc_id", "key", F.lit(ALL).cast("long").alias("strings"))
     opened = shared.where("NOT settled")
 
