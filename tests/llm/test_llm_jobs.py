@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -131,6 +132,16 @@ def test_repeats_equal_brute_force(docs, texts, monkeypatch, wide):
     assert {r[0]: tuple(r)[1:] for r in found} == expected
 
 
+def test_runs_hold_whole_groups(monkeypatch):
+    monkeypatch.setattr(repeated_text, "RUN", 4)
+    anchors = [-3, -3, 0, 1, 1, 1, 1, 1, 1, 2, 5, 5]
+    batches = [pa.RecordBatch.from_pydict({"anchor": anchors[i : i + 3]}) for i in range(0, 12, 3)]
+    runs = [run.column("anchor").to_pylist() for run in repeated_text._whole_groups(batches)]
+    assert sum(runs, []) == anchors and len(runs) > 2
+    assert all(a[-1] < b[0] for a, b in itertools.pairwise(runs))
+    assert list(repeated_text._whole_groups([])) == []
+
+
 def test_rules_count_whole_texts(docs, empty, texts):
     rows = {r.doc_id: r for r in quality_rules.with_verdict(docs).collect()}
     for k, text in texts.items():

@@ -36,6 +36,7 @@ FRAME = PLACES - 1 + LENGTH  # bytes that strings with one anchor can cover
 ALL = (1 << PLACES) - 1
 WIDE = 4000  # different stretches around one anchor that a task orders at most
 SLICE = 1_000_000
+RUN = 50_000  # stretches that a task compares at once, or all around one anchor
 
 
 class Stretches:
@@ -94,14 +95,19 @@ class Stretches:
 
 
 def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct stretches of each text."""
+    """The distinct stretches of each text. Of equal ones in a run of texts, only the smallest document's is of use to
+    others, so ``apart`` is null; the others get their document there, which keeps them out of the anchor's group."""
     for batch in slices(batches, limit=SLICE):
         s = Stretches(batch.column("text"))
-        order = np.lexsort((s.key, s.doc))
-        new = np.ones(len(order), bool)
-        new[1:] = (s.key[order][1:] != s.key[order][:-1]) | (s.doc[order][1:] != s.doc[order][:-1])
-        rows = order[new]
-        yield pa.RecordBatch.from_arrays([pa.array(s.anchor[rows]), pa.array(s.key[rows]), batch.column("doc_id").take(pa.array(s.doc[rows]))], ["anchor", "key", "doc_id"])
+        docs = batch.column("doc_id").to_numpy(zero_copy_only=False)[s.doc]
+        order = np.lexsort((docs, s.key, s.anchor))
+        anchor, key, docs = s.anchor[order], s.key[order], docs[order]
+        equal = np.zeros(len(order), bool)
+        equal[1:] = (anchor[1:] == anchor[:-1]) & (key[1:] == key[:-1])
+        new = ~equal
+        new[1:] |= docs[1:] != docs[:-1]
+        apart = pa.array(docs[new], pa.int64(), mask=~equal[new])
+        yield pa.RecordBatch.from_arrays([pa.array(anchor[new]), apart, pa.array(key[new]), pa.array(docs[new], pa.int64())], ["anchor", "apart", "key", "doc_id"])
 
 
 def _frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,23 +156,36 @@ def repeated_strings(groups: np.ndarray, docs: np.ndarray, symbols: np.ndarray)
     return found
 
 
+def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that come in order of ``anchor``, in runs of about RUN that hold all rows of their anchors."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= RUN:
+            table = pa.Table.from_batches(held)
+            anchors = table.column("anchor").to_numpy()
+            last = int(np.searchsorted(anchors, anchors[-1]))
+            if last:
+                yield table.slice(0, last)
+            held, n = table.slice(last).to_batches(), n - last
+    if n:
+        yield pa.Table.from_batches(held)
+
+
 def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compares the stretches around each anchor of a partition that holds all of them."""
-    batches = [b for b in batches if b.num_rows]
-    if not batches:
-        return
-    table = pa.Table.from_batches(batches).combine_chunks()
-    anchors = table.column("anchor").to_numpy()
-    order = np.argsort(anchors, kind="stable")
-    groups = np.concatenate([[0], np.cumsum(anchors[order][1:] != anchors[order][:-1])])
-    lead, size = (table.column(c).to_numpy().astype(np.int64)[order] for c in ("lead", "size"))
-    text = np.frombuffer(b"".join(table.column("frame").to_pylist()), np.uint8).reshape(-1, FRAME)[order]
-    columns = np.arange(FRAME)
-    symbols = np.where((columns >= lead[:, None]) & (columns < (lead + size)[:, None]), text + 1, 0).astype(np.uint8)
-    found = repeated_strings(groups, table.column("doc_id").to_numpy()[order], symbols)
-    some = np.flatnonzero(found)
-    rows = pa.array(order[some])
-    yield pa.RecordBatch.from_arrays([table.column("doc_id").combine_chunks().take(rows), table.column("key").combine_chunks().take(rows), pa.array(found[some])], ["doc_id", "key", "strings"])
+    """Compares the stretches around each anchor; they come in order of ``anchor``."""
+    for run in _whole_groups(batches):
+        table = run.combine_chunks()
+        anchors = table.column("anchor").to_numpy()
+        groups = np.concatenate([[0], np.cumsum(anchors[1:] != anchors[:-1])])
+        lead, size = (table.column(c).to_numpy().astype(np.int64) for c in ("lead", "size"))
+        text = np.frombuffer(b"".join(table.column("frame").to_pylist()), np.uint8).reshape(-1, FRAME)
+        columns = np.arange(FRAME)
+        symbols = np.where((columns >= lead[:, None]) & (columns < (lead + size)[:, None]), text + 1, 0).astype(np.uint8)
+        found = repeated_strings(groups, table.column("doc_id").to_numpy(), symbols)
+        rows = table.select(["doc_id", "key"]).append_column("strings", pa.array(found))
+        yield from rows.filter(pa.array(found != 0)).to_batches()
 
 
 def _cleaned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,10 +217,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long")).drop("n_bytes", "n_removed", "n_spans", "kept")
     others, texts = [name for name in docs.columns if name != "text"], docs.select("doc_id", "text")
-    anchors = texts.where("doc_id IS NOT NULL").mapInArrow(_anchors, "anchor long, key long, doc_id long")
-    around, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "key")
-    shared = anchors.repartition("anchor").withColumns({"smallest": F.min("doc_id").over(equal), "low": F.min("key").over(around), "high": F.max("key").over(around)})
-    shared = stored(shared.where("doc_id > smallest OR low < high").selectExpr("anchor", "key", "doc_id", "doc_id > smallest AS settled"))
+    anchors = texts.where("doc_id IS NOT NULL").mapInArrow(_anchors, "anchor long, apart long, key long, doc_id long")
+    around, equal = Window.partitionBy("anchor", "apart"), Window.partitionBy("anchor", "apart", "key")
+    shared = anchors.repartition("anchor", "apart").withColumns({"smallest": F.min("doc_id").over(equal), "low": F.min("key").over(around), "high": F.max("key").over(around)})
+    shared = shared.withColumn("settled", F.expr("apart IS NOT NULL OR doc_id > smallest"))
+    shared = stored(shared.where("settled OR low < high").select("anchor", "key", "doc_id", "settled"))
     settled = shared.where("settled").select("doc_id", "key", F.lit(ALL).cast("long").alias("strings"))
     opened = shared.where("NOT settled")
 
@@ -209,7 +229,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     wanted = texts.join(listed, "doc_id")
     frames = stored(wanted.select("doc_id", "text", "listed").mapInArrow(_frames, "anchor long, key long, doc_id long, lead int, size int, frame binary"))
     wide = stored(frames.groupBy("anchor").count().where(F.col("count") > WIDE).select("anchor"))
-    compared = frames.join(wide, "anchor", "left_anti").repartition("anchor").mapInArrow(_compared, "doc_id long, key long, strings long")
+    compared = frames.join(wide, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compared, "doc_id long, key long, strings long")
 
     place = F.explode(F.sequence("lead", F.col("lead") + F.col("size") - LENGTH))
     strings = frames.join(wide, "anchor").select("doc_id", "key", "frame", place.alias("place"))
