@@ -142,6 +142,33 @@ def test_runs_hold_whole_groups(monkeypatch):
     assert list(repeated_text._whole_groups([])) == []
 
 
+def test_pipeline_delivers_the_tokens_of_cleaned_texts(spark, tmp_path):
+    """Made-up good texts of words, and bad ones of signs; two copies, and one passage that a later text repeats."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(900)]
+    good = {k: " ".join(rng.choices(words, k=rng.randint(60, 90))) for k in range(0, 80, 2)}
+    passage = " ".join(rng.choices(words, k=30))
+    good[4], good[8], good[10] = good[2], f"{good[8]}\n{passage}", f"{passage}\n{good[10]}"
+    rows = [(k, text, "en", f"source {k % 3}", len(text)) for k, text in good.items()]
+    rows += [(k, "#$ %% <| " * rng.randint(20, 60), "en", "source 1", 500) for k in range(1, 80, 2)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(k, 1 - k % 2) for k in range(80)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    decode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).decode
+    texts, filled = {}, {}
+    for r in pieces:
+        assert len(r.ids) == r.length
+        texts[r.doc_id] = decode(r.ids[:-1])  # each fits one sequence; the last id closes it
+        filled.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    assert texts and all(k % 2 == 0 for k in texts) and 4 not in texts
+    cleaned = good | {10: good[10][len(passage) :]}
+    assert texts == {k: cleaned[k] for k in texts}
+    for places in filled.values():
+        places.sort()
+        assert [a for a, _ in places] == [sum(n for _, n in places[:k]) for k in range(len(places))]
+        assert sum(n for _, n in places) <= 2048
+
+
 def test_rules_count_whole_texts(docs, empty, texts):
     rows = {r.doc_id: r for r in quality_rules.with_verdict(docs).collect()}
     for k, text in texts.items():

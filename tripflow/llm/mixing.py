@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tripflow.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+SHARD_WORDS = 250_000_000  # about 1.5 GB of text
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], most: float = 3.0) -> list[float]:
@@ -60,7 +61,7 @@ def split_blocks(counts: np.ndarray, shards: int, seed: int) -> np.ndarray:
     return quotas
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0, shards: int = 64, blocks: int = 512, max_sources: int = 10_000, seed: int = 17) -> DataFrame:
+def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0, shards: int | None = None, blocks: int = 16_384, max_sources: int = 10_000, seed: int = 17) -> DataFrame:
     """Adds to each document how often the mix takes it, and where.
 
     Sources in code-point order (a null source last) get ``weights``, repeating, and share
@@ -68,7 +69,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0
     document is taken more often than ``most`` rounded up. Added columns: ``size`` (words; 0
     for a null text), ``source_size``, ``target`` (words of its source in the mix), ``copies``
     and ``shards`` (the output shard of each copy, an empty list if it isn't taken). Columns of
-    these names are replaced.
+    these names are replaced. There is one of ``shards`` for each SHARD_WORDS words unless given,
+    and at least 64.
 
     Sources are expected to be a short list, as weights are; more than ``max_sources`` raise an
     error. Documents of one source with the same id stay together. A rerun gives the same mix.
@@ -108,7 +110,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3.0
     counts = np.zeros(len(totals), np.int64)
     for r in drawn.groupBy("number").agg(F.sum("copies").alias("n")).collect():  # one row a source
         counts[r.number] = r.n
-    ends = split_blocks(counts, shards, seed).cumsum(0)
+    ends = split_blocks(counts, shards or max(64, sum(r.words for r in totals) // SHARD_WORDS), seed).cumsum(0)
 
     def deal(rows: pd.DataFrame) -> pd.DataFrame:
         """Gives a source's drawn blocks, in a new random order, to the shards by their quotas."""
@@ -134,7 +136,7 @@ def mixed_rows(mixture: DataFrame, seed: int = 17) -> DataFrame:
 
 
 def words_taken(mixture: DataFrame) -> DataFrame:
-    """For each document, the words that the mix takes of it beside the figures of its source."""
-    return mixture.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    """For each document, the words that the mix takes of it beside the figures of its source, and the shards they go to."""
+    return mixture.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "shards")
 
 

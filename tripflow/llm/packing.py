@@ -166,6 +166,6 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
-def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, keep_ids: bool = False) -> DataFrame:
     """All documents cut into token pieces and packed; other columns of ``docs`` are left out."""
-    return pack(stored(token_pieces(docs, tokenizer, capacity)), capacity)
+    return pack(stored(token_pieces(docs, tokenizer, capacity, keep_ids=keep_ids)), capacity)
