@@ -50,8 +50,13 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces with their place in sequences of 2048 tokens."""
-    return packing.packed_documents(docs, byte_tokenizer())
+    """Token pieces, ids included, with their place in sequences of 2048 tokens.
+
+    Packing numbers its sequences by the lengths in them. Here the numbers are scattered, so sequences read in
+    order of ``sequence_id`` mix lengths and sources as the stage before did.
+    """
+    placed = packing.packed_documents(docs, byte_tokenizer(), keep_ids=True)
+    return placed.withColumn("sequence_id", F.xxhash64("sequence_id"))  # one to one for a single long
 
 
 STAGES = [
