@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.time import utc_date
 from tripflow.operators.lookups import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
+from tripflow.operators.sequences import previous_row
 from tripflow.sources import tables
 from tripflow.sources.rentals import current_rentals
 
@@ -222,6 +223,39 @@ def rental_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return per_rental.select("rental_id", "versions", "first_loaded", "last_loaded", changed.alias("changed"))
 
 
+def repair_station_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """A station id for each side of a current rental that lacks one, and what it was found by.
+
+    'name': the recorded name belongs to one id only, in the station table and on all rides. 'bike': the bike's
+    previous ride ended there, or its next one started there. Sides that neither rule settles have nulls.
+    """
+    text = ["start_station_name", "end_station_name"]
+    uses = _station_uses(tables.hires(spark, folder, ["start_station_id", "end_station_id", *text, "start_date"]))
+    listed = tables.stations(spark, folder, ["id", "name"]).select(F.col("id").alias("station_id"), "name")
+    named = uses.select("station_id", "name").union(listed).where("station_id IS NOT NULL")
+    owners = named.groupBy(normalise_name("name").alias("known_name")).agg(F.min("station_id").alias("named_id"), F.max("station_id").alias("_last"))
+    owners = owners.where("known_name <> '' AND named_id = _last").drop("_last")
+
+    needed = ["rental_id", "loaded_at", "bike_id", "start_date", "start_station_id", "end_station_id"]
+    recorded = ["start_station_id", "end_station_id", *text]
+    names = current_rentals(tables.hires(spark, folder, ["rental_id", "loaded_at", *recorded]), recorded)
+    sides = F.array(*(F.struct(F.lit(side).alias("side"), F.col(f"{side}_station_id").alias("id"), F.col(f"{side}_station_name").alias("name")) for side in ("start", "end")))
+    lacking = names.select("rental_id", F.inline(sides)).where("id IS NULL")
+    # A side without a name gets a key that no name has, so that such sides don't all meet in one task.
+    key = F.coalesce(F.nullif(normalise_name("name"), F.lit("")), F.concat(F.lit(" "), F.col("rental_id").cast("string")))
+    lacking = lacking.select("rental_id", "side", key.alias("known_name")).join(owners, "known_name", "left")
+
+    rides = current_rentals(tables.hires(spark, folder, needed), needed[2:]).where("bike_id IS NOT NULL")
+    linked = previous_row(rides, ["bike_id"], ["start_date", "rental_id"], ["rental_id", "end_station_id"], utc_date("start_date"))
+    # Each pair of rides in a row tells where the later one started and where the earlier one ended.
+    own = F.when(F.col("start_station_id").isNull(), F.struct(F.col("rental_id"), F.lit("start").alias("side"), F.col("prev_end_station_id").alias("seen_id")))
+    before = F.when(F.col("prev_end_station_id").isNull(), F.struct(F.col("prev_rental_id").alias("rental_id"), F.lit("end").alias("side"), F.col("start_station_id").alias("seen_id")))
+    seen = linked.where("_has_prev").select(F.inline(F.filter(F.array(own, before), lambda x: x["seen_id"].isNotNull())))
+    found = lacking.join(seen, ["rental_id", "side"], "left")
+    source = F.when(F.col("named_id").isNotNull(), "name").when(F.col("seen_id").isNotNull(), "bike")
+    return found.select("rental_id", "side", F.coalesce("named_id", "seen_id").alias("station_id"), source.alias("source"))
+
+
 # DuckDB statements of the same results, over views named after the tables.
 
 NULL_STATION_DAILY_SQL = """
@@ -320,3 +354,20 @@ SELECT n.*, list_filter([
   AS changed
 FROM n JOIN f USING (rental_id) JOIN l USING (rental_id)
 """
+
+REPAIR_STATION_IDS_SQL = """
+WITH cur AS (SELECT DISTINCT ON (rental_id) * FROM hires ORDER BY rental_id, loaded_at DESC),
+named AS (SELECT id, lower(replace(trim(regexp_replace(name, '\\s+', ' ', 'g')), ' ,', ',')) AS name FROM (
+            SELECT id, name FROM stations UNION ALL SELECT start_station_id, start_station_name FROM hires
+            UNION ALL SELECT end_station_id, end_station_name FROM hires) WHERE id IS NOT NULL),
+owners AS (SELECT name, min(id) AS id FROM named WHERE name <> '' GROUP BY name HAVING min(id) = max(id)),
+near AS (SELECT rental_id, lag(end_station_id) OVER w AS before, lead(start_station_id) OVER w AS after
+         FROM cur WHERE bike_id IS NOT NULL WINDOW w AS (PARTITION BY bike_id ORDER BY start_date, rental_id)),
+sides AS (SELECT rental_id, 'start' AS side, start_station_name AS name, before AS bike FROM cur LEFT JOIN near USING (rental_id)
+          WHERE start_station_id IS NULL
+          UNION ALL
+          SELECT rental_id, 'end', end_station_name, after FROM cur LEFT JOIN near USING (rental_id) WHERE end_station_id IS NULL)
+SELECT rental_id, side, coalesce(o.id, bike) AS station_id,
+       CASE WHEN o.id IS NOT NULL THEN 'name' WHEN bike IS NOT NULL THEN 'bike' END AS source
+FROM sides s LEFT JOIN owners o ON o.name = lower(replace(trim(regexp_replace(s.name, '\\s+', ' ', 'g')), ' ,', ','))
+"""

@@ -200,14 +200,37 @@ def _daily_departures(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rolling_7day_departures(spark: SparkSession, folder: str) -> DataFrame:
-    """Departures per station and day, zero-filled, with the trailing seven-day sum and mean."""
-    daily = _daily_departures(spark, folder)
+def _every_day(daily: DataFrame) -> DataFrame:
+    """Daily departures with a zero for the days in between on which a station had none."""
     spans = daily.groupBy("station_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
     calendar = spans.select("station_id", F.explode(F.sequence("first", "last")).alias("day"))
-    filled = calendar.join(daily, ["station_id", "day"], "left").select(
+    return calendar.join(daily, ["station_id", "day"], "left").select(
         "station_id", "day", F.coalesce("departures", F.lit(0)).cast("bigint").alias("departures")
     )
+
+
+def unusual_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a station had at least twice or at most half its usual departures, by more than chance explains.
+
+    Usual is the lower median of the same weekday in the four weeks before and the four after, so a
+    season's rise or a long closure counts as usual soon. Days with fewer than four such dates are left out.
+    """
+    filled = _every_day(_daily_departures(spark, folder))
+    # Partitions hold one row per week of one station, seven days apart.
+    w = Window.partitionBy("station_id", F.dayofweek("day")).orderBy("day")
+    around = F.array_sort(F.concat(*(F.collect_list("departures").over(w.rowsBetween(*rows)) for rows in ((-4, -1), (1, 4)))))
+    compared = filled.select("station_id", "day", "departures", around.alias("around")).where(F.size("around") >= 4)
+    usual = F.get("around", F.expr("(size(around) - 1) div 2").cast("int"))
+    found = compared.select("station_id", "day", "departures", usual.alias("usual"))
+    return found.where(
+        "(departures >= 2 * usual OR 2 * departures <= usual)"
+        " AND (departures - usual) * (departures - usual) > 16 * (usual + 1)"
+    )
+
+
+def rolling_7day_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures per station and day, zero-filled, with the trailing seven-day sum and mean."""
+    filled = _every_day(_daily_departures(spark, folder))
     # Partitions hold one row per day of one station.
     w = Window.partitionBy("station_id").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     return filled.select(
@@ -355,6 +378,22 @@ FROM filled
 """
 )
 
+UNUSUAL_DAYS_SQL = (
+    _DAILY
+    + """,
+spans AS (SELECT station_id, min(day) AS first, max(day) AS last FROM daily GROUP BY ALL),
+cal AS (SELECT station_id, unnest(generate_series(first, last, INTERVAL 1 DAY))::DATE AS day FROM spans),
+filled AS (SELECT c.station_id, c.day, coalesce(d.departures, 0)::BIGINT AS departures
+           FROM cal c LEFT JOIN daily d USING (station_id, day)),
+near AS (SELECT a.station_id, a.day, a.departures, list_sort(list(b.departures)) AS others
+         FROM filled a JOIN filled b ON a.station_id = b.station_id AND abs(a.day - b.day) IN (7, 14, 21, 28)
+         GROUP BY ALL),
+judged AS (SELECT station_id, day, departures, others[(len(others) + 1) // 2] AS usual FROM near WHERE len(others) >= 4)
+SELECT * FROM judged
+WHERE (departures >= 2 * usual OR departures <= usual / 2) AND (departures - usual) ** 2 > 16 * (usual + 1)
+"""
+)
+
 STATION_MONTHLY_RANK_SQL = f"""
 WITH {_CUR},
 m AS (SELECT start_station_id AS station_id, date_trunc('month', timezone('UTC', start_date))::DATE AS month,
