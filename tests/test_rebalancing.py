@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 from datetime import date, timedelta
 
 import numpy as np
@@ -43,6 +44,21 @@ def test_every_day_costs_the_least():
         assert (units[d] * cost[d]).sum() <= least_cost(cost[d], give[d], need[d]) * 1.0001 + 1e-9
 
 
+def test_busy_days_are_planned_quickly():
+    """Hundreds of docks with many bikes each, some days with far more bikes than free places."""
+    rng = np.random.default_rng(3)
+    days, senders, places = 6, 300, 430
+    a, b = rng.random((days, senders, 2)) * 15, rng.random((days, places, 2)) * 15
+    cost = np.sqrt(((a[:, :, None] - b[:, None]) ** 2).sum(3))
+    give, need = rng.geometric(0.2, (days, senders)), rng.geometric(0.15, (days, places))
+    give[::2] *= 3
+    began = time.process_time()
+    units = least_cost_units(cost, give, need)
+    assert time.process_time() - began < 10
+    assert (units.sum((1, 2)) == np.minimum(give.sum(1), need.sum(1))).all()
+    assert (units.sum(2) <= give).all() and (units.sum(1) <= need).all()
+
+
 def test_nothing_to_move():
     assert least_cost_units(np.ones((2, 1, 0)), np.ones((2, 1), int), np.ones((2, 0), int)).shape == (2, 1, 0)
     assert least_cost_units(np.ones((1, 1, 1)), np.zeros((1, 1), int), np.ones((1, 1), int)).sum() == 0

@@ -1,10 +1,9 @@
-"""Least-cost transport between places with a surplus and places with a need, for many days at once.
+"""Least-cost transport between places with a surplus and places with a need.
 
-Every place in need has a price. Surplus units go to the place that suits them best at its distance and price. A
-place that gets more than it needs lowers what it offers until the keenest to leave are gone; these look for a place
-again. What they leave for, and so how far an offer may fall, depends on their second choice. All days take each of
-these steps together, as arrays. Runs with ever finer steps follow each other, each from the prices of the last,
-until the cost is provably close enough to the least.
+The side with fewer units is dealt out sender by sender, each time along the cheapest way to a place with room: either
+straight there, or to a full place from which another sender's units move on. Every place has a price that says what a
+unit there saves compared with the next best way, so each search starts from what the earlier ones found, and the result
+has the least cost of all. Units travel together, so the work depends on the number of places, not of units.
 """
 
 from __future__ import annotations
@@ -12,59 +11,51 @@ from __future__ import annotations
 import numpy as np
 
 
-def _settled(cost: np.ndarray, give: np.ndarray, need: np.ndarray, offers: np.ndarray, step: float) -> np.ndarray:
-    """Units (day, from, to) with which no unit gains more than ``step`` by going elsewhere. Changes ``offers``."""
-    units = np.zeros(cost.shape, np.int64)
-    free = give.copy()
-    days, senders = np.nonzero(free)
-    while len(days):
-        worth = offers[days] - cost[days, senders]
-        units[days, senders, worth.argmax(1)] += free[days, senders]
-        free[days, senders] = 0
-        over = units.sum(1) - need
-        days, places = np.nonzero(over > 0)
-        if not len(days):
-            break
-        # What the next best place is worth to each sender that has units at a crowded one.
-        line, senders = np.nonzero(units[days, :, places])
-        others = offers[days[line]] - cost[days[line], senders]
-        others[np.arange(len(line)), places[line]] = -np.inf
-        leaves = cost[days[line], senders, places[line]] + others.max(1) - step
-        order = np.lexsort((-leaves, line))
-        line, senders, leaves = line[order], senders[order], leaves[order]
-        here = units[days[line], senders, places[line]]
-        before = np.cumsum(here) - here
-        before -= before[np.searchsorted(line, line)]
-        gone = np.clip(over[days, places][line] - before, 0, here)
-        left = gone > 0
-        np.minimum.at(offers, (days[line[left]], places[line[left]]), leaves[left])
-        units[days[line], senders, places[line]] -= gone
-        np.add.at(free, (days[line], senders), gone)
-        days, senders = np.nonzero(free)
-    return units
-
-
-def least_cost_units(cost: np.ndarray, give: np.ndarray, need: np.ndarray, tolerance: float = 1e-4) -> np.ndarray:
-    """Units (day, from, to) that move the smaller of what each day gives and needs, at nearly the least total cost.
+def _dealt(cost: np.ndarray, give: np.ndarray, need: np.ndarray) -> np.ndarray:
+    """Units (from, to) of least total cost that move all of ``give``, which is at most the sum of ``need``."""
+    held = np.zeros(cost.shape[::-1], np.int64)  # (to, from)
+    room, prices = need.astype(np.int64), np.zeros(len(need))
+    for sender in np.flatnonzero(give).tolist():
+        left = int(give[sender])
+        while left:
+            # What it costs to get to each place, and which sender's units make the last step there.
+            reach, last = cost[sender] - prices, np.full(len(need), sender)
+            leaves, full, spent = {sender: -1}, [], []
+            while not room[place := int(reach.argmin())]:
+                full.append(place)
+                spent.append(reach[place])
+                for other in np.flatnonzero(held[place]).tolist():
+                    if other not in leaves:
+                        leaves[other] = place
+                        onward = cost[other] - prices
+                        onward += spent[-1] - onward[place]
+                        onward[full] = np.inf
+                        last[onward < reach] = other
+                        np.minimum(reach, onward, out=reach)
+                reach[place] = np.inf
+            prices[full] += np.array(spent) - reach[place]
+            steps, most = [], min(left, int(room[place]))
+            room_at = place
+            while (mover := int(last[place])) != sender:
+                steps.append((mover, leaves[mover], place))
+                place = leaves[mover]
+                most = min(most, int(held[place, mover]))
+            for mover, origin, target in steps:
+                held[origin, mover] -= most
+                held[target, mover] += most
+            held[place, sender] += most
+            room[room_at] -= most
+            left -= most
+    return held.T
+
+
+def least_cost_units(cost: np.ndarray, give: np.ndarray, need: np.ndarray) -> np.ndarray:
+    """Units (day, from, to) that move the smaller of what each day gives and needs, at the least total cost.
 
     ``cost`` is (day, from, to) and not negative, ``give`` (day, from) and ``need`` (day, to) are whole numbers, 0
-    for places that a day doesn't have. A day's cost is above the least by a share of at most ``tolerance``.
+    for places that a day doesn't have.
     """
-    days, senders, places = cost.shape
-    # What one side has in excess goes to, or comes from, a place that costs nothing.
-    spare = give.sum(1) - need.sum(1)
-    full = np.zeros((days, senders + 1, places + 1))
-    full[:, :-1, :-1] = cost
-    give = np.column_stack([give, np.maximum(-spare, 0)])
-    need = np.column_stack([need, np.maximum(spare, 0)])
-    offers = np.where(need > 0, 0.0, -np.inf)
-    total = give.sum(1)
-    units, step, open_days = np.zeros(full.shape, np.int64), max(full.max(initial=0), 1e-9) / 4, np.flatnonzero(total)
-    while len(open_days):
-        own = offers[open_days]
-        units[open_days] = _settled(full[open_days], give[open_days], need[open_days], own, step)
-        offers[open_days] = own
-        spent = (units[open_days] * full[open_days]).sum((1, 2))
-        open_days = open_days[(step * total[open_days] > tolerance * spent / 2) & (spent > 0) & (step > 1e-9)]
-        step /= 5
-    return units[:, :-1, :-1]
+    units = np.zeros(cost.shape, np.int64)
+    for day, (km, gives, needs) in enumerate(zip(cost, give, need, strict=True)):
+        units[day] = _dealt(km, gives, needs) if gives.sum() <= needs.sum() else _dealt(np.ascontiguousarray(km.T), needs, gives).T
+    return units

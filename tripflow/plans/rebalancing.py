@@ -1,11 +1,10 @@
 """Daily rebalancing plan: van moves from docks that gain bikes to docks that lose them, with the fewest bike-kilometres.
 
 For each day, a dock's net flow (arrivals minus departures) says how many bikes it gains. Docks that gain bikes
-supply them and docks that lose bikes need them; each day moves the smaller of the two totals. The plan is within
-0.01% of the least sum of bikes times kilometres.
+supply them and docks that lose bikes need them; each day moves the smaller of the two totals. The plan has the least
+sum of bikes times kilometres (``tripflow.operators.transport``).
 
-A day's plan needs all docks of the day together, a bounded table however many rides there are. Some days share a
-task and are planned side by side (``tripflow.operators.transport``); Spark spreads the rest.
+A day's plan needs all docks of the day together, a bounded table however many rides there are. Spark spreads the days.
 """
 
 from __future__ import annotations
@@ -24,30 +23,20 @@ from tripflow.sources import tables
 from tripflow.sources.stations import station_points
 from tripflow.storage import stored
 
-DAYS_TOGETHER = 16
 _EARTH_KM = 6371.0
 
 
 def _planned(flows: pd.DataFrame) -> pd.DataFrame:
-    """The moves of some days, from rows of (day, station_id, net, x, y, z)."""
-    flows = flows.sort_values(["day", "station_id"])
-    day = flows["day"].rank(method="dense").to_numpy(int) - 1
-    sides = []
-    for gives in (True, False):
-        own = ((flows["net"] > 0) == gives).to_numpy()
-        at = flows[own].groupby("day").cumcount().to_numpy(int)
-        shape = day.max() + 1, at.max(initial=-1) + 1
-        bikes, ids, points = np.zeros(shape, np.int64), np.zeros(shape, np.int64), np.zeros((*shape, 3))
-        bikes[day[own], at] = flows["net"][own].abs()
-        ids[day[own], at] = flows["station_id"][own]
-        points[day[own], at] = flows[["x", "y", "z"]][own]
-        sides.append((bikes, ids, points))
-    (give, senders, a), (need, places, b) = sides
-    straight = np.sqrt(sum((a[:, :, None, k] - b[:, None, :, k]) ** 2 for k in range(3)))
+    """The moves of one day, from rows of (day, station_id, net, x, y, z)."""
+    flows = flows.sort_values("station_id")
+    senders, places = flows[flows["net"] > 0], flows[flows["net"] < 0]
+    a, b = (side[["x", "y", "z"]].to_numpy() for side in (senders, places))
+    straight = np.sqrt(((a[:, None] - b) ** 2).sum(2))
     km = 2 * _EARTH_KM * np.arcsin(np.minimum(straight / (2 * _EARTH_KM), 1))
-    moves = least_cost_units(km, give, need, tolerance=5e-5)
-    d, i, j = np.nonzero(moves)
-    return pd.DataFrame({"day": np.sort(flows["day"].unique())[d], "from_id": senders[d, i], "to_id": places[d, j], "bikes": moves[d, i, j]})
+    (moves,) = least_cost_units(km[None], senders["net"].to_numpy()[None], -places["net"].to_numpy()[None])
+    i, j = np.nonzero(moves)
+    ids = {"from_id": senders["station_id"].to_numpy()[i], "to_id": places["station_id"].to_numpy()[j]}
+    return pd.DataFrame({"day": flows["day"].iloc[0], **ids, "bikes": moves[i, j]})
 
 
 def planned_moves(flows: DataFrame, points: DataFrame) -> DataFrame:
@@ -57,8 +46,9 @@ def planned_moves(flows: DataFrame, points: DataFrame) -> DataFrame:
     """
     located = points.select(F.col("id").alias("station_id"), *(c.alias(n) for n, c in zip("xyz", ecef_km(F.col("latitude"), F.col("longitude")), strict=True)))
     uneven = flows.where("net <> 0").select("day", "station_id", "net").join(broadcast_if_small(located), "station_id")
-    together = F.floor(F.unix_date("day") / DAYS_TOGETHER)
-    moves = stored(uneven.groupBy(together).applyInPandas(_planned, "day date, from_id bigint, to_id bigint, bikes bigint"))
+    # The table is small and the planning is not: a set number of partitions keeps Spark from merging them into few tasks.
+    spread = uneven.repartition(4 * uneven.sparkSession.sparkContext.defaultParallelism, "day")
+    moves = stored(spread.groupBy("day").applyInPandas(_planned, "day date, from_id bigint, to_id bigint, bikes bigint"))
     used = moves.select(F.col("from_id").alias("start_station_id"), F.col("to_id").alias("end_station_id")).distinct()
     km = with_pair_km(used, points, on_unknown="drop").select(F.col("start_station_id").alias("from_id"), F.col("end_station_id").alias("to_id"), "km")
     return moves.join(km, ["from_id", "to_id"]).select("day", "from_id", "to_id", "bikes", "km")
