@@ -1,13 +1,14 @@
 """Jobs that must finish their work: whole plans, whole components, whole fields and whole tables."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tripflow.operators.components import connected_components
 from tripflow.operators.lookups import rows_up_to
-from tripflow.plans import graph, pair_reports
+from tripflow.plans import graph, pair_reports, quality
 from tripflow.plans.rebalancing import rebalancing_plan
 from tripflow.plans.ride_stats import station_daily_flows
 from tripflow.sources.extracts import classify_lines
@@ -59,3 +60,13 @@ def test_sizes_are_measured_anew(spark, tmp_path):
     assert rows_up_to(spark.read.parquet(path), 100) == 10
     spark.range(50).write.mode("overwrite").parquet(path)
     assert rows_up_to(spark.read.parquet(path), 100) == 50
+
+
+def test_quality_report_compares_a_bounded_number_of_rentals_at_once(spark, monkeypatch, capsys):
+    whole = sorted(map(tuple, quality.hires_quality_report(spark, FOLDER).collect()))
+    monkeypatch.setattr(quality, "ROWS_TOGETHER", 30)
+    parts = quality.hires_quality_report(spark, FOLDER)
+    assert sorted(map(tuple, parts.collect())) == whole
+    parts.explain()
+    n = spark.read.parquet(f"{FOLDER}/hires.parquet").count() // 30
+    assert re.search(rf"hashpartitioning\(rental_id#\d+L?, {n}\)", capsys.readouterr().out)

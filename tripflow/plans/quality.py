@@ -12,6 +12,7 @@ from tripflow.sources import tables
 from tripflow.sources.rentals import current_rentals
 
 TWO_DAYS_S = 172_800
+ROWS_TOGETHER = 250_000  # hires rows whose rentals a task compares
 
 
 def null_station_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,9 +73,9 @@ QUALITY_RULES = (
 def hires_quality_report(spark: SparkSession, folder: str, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """One row per data-quality rule with the number and share of hires rows breaking it.
 
-    One scan of hires feeds everything: rows are first collapsed to one per
-    (rental_id, loaded_at) with the count of copies (copies are identical), and
-    both the row rules and the version rules are counted from there.
+    The rules for single rows are plain counts. Only the version rules compare the rows of a
+    rental, and need no more than their arrival times; partitions of about ``ROWS_TOGETHER``
+    rows keep a task's memory the same however many rentals there are.
     """
     h = tables.hires(
         spark, folder, ["rental_id", "loaded_at", "start_station_id", "end_station_id", "end_date", "start_date", "duration"]
@@ -100,21 +101,15 @@ def hires_quality_report(spark: SparkSession, folder: str, max_broadcast_rows: i
         "end_before_start": F.col("end_date") < F.col("start_date"),
         "duration_mismatch": F.abs(F.col("duration") - gap) >= 120,
     }
-    # Collapse copies, then count the row rules weighted by the number of copies.
-    versions = h.groupBy("rental_id", "loaded_at").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        *[F.max(F.coalesce(c, F.lit(False)).cast("int")).alias(name) for name, c in flags.items()],
-    )
-    per_rental = versions.groupBy("rental_id").agg(
-        F.sum("_copies").alias("_rows"),
+    by_row = h.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(c).alias(name) for name, c in flags.items()])
+    arrivals = tables.hires(spark, folder, ["rental_id", "loaded_at"])
+    arrivals = arrivals.repartition(max(spark.sparkContext.defaultParallelism, arrivals.count() // ROWS_TOGETHER), "rental_id")
+    per_rental = arrivals.groupBy("rental_id", "loaded_at").agg(F.count(F.lit(1)).alias("_copies")).groupBy("rental_id").agg(
         F.sum(F.col("_copies") - 1).alias("repeated_row"),
         (F.sum("_copies") - F.max_by("_copies", "loaded_at")).alias("superseded"),
-        *[F.sum(F.col(name) * F.col("_copies")).alias(name) for name in flags],
-    )
-    totals = per_rental.agg(
-        F.sum("_rows").alias("_rows"),
-        *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in QUALITY_RULES],
     )
+    by_version = per_rental.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("repeated_row", "superseded")])
+    totals = by_row.crossJoin(by_version)
     stacked = F.explode(
         F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).alias("rows")) for name in QUALITY_RULES])
     )
