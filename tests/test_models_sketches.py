@@ -105,3 +105,14 @@ def test_models_beat_their_baselines(spark, folder):
     assert err.median_rel_error < err.baseline_rel_error
     acc = models.destination_model_accuracy(spark, folder).first()
     assert acc.top3_accuracy > 3 / 800
+
+
+def test_duration_model_of_alike_rides(spark, folder):
+    """Rides grouped by ranges of their features teach the trees as much as single ones, and are read only once."""
+    single, alike = (models.duration_model(spark, folder, max_single_rides=n) for n in (10**9, 0))
+    assert not [f for f in alike.inputFiles() + single.inputFiles() if "/hires.parquet" in f]
+    both = single.join(alike.select("rental_id", F.col("predicted_duration").alias("other")), "rental_id")
+    error = [F.avg(F.abs(F.log(F.col(c) / F.col("duration")))) for c in ("predicted_duration", "other")]
+    n, first, second = both.agg(F.count("other"), *error).first()
+    assert n == single.count() == alike.count() > 0
+    assert second == pytest.approx(first, rel=0.05)
