@@ -59,6 +59,24 @@ def test_busy_days_are_planned_quickly():
     assert (units.sum(2) <= give).all() and (units.sum(1) <= need).all()
 
 
+def test_small_differences_count():
+    """Docks that are almost equally far apart still get the cheapest plan, not one close to it."""
+    rng = np.random.default_rng(5)
+    cost = 1 + rng.random((40, 4, 5)) / 10_000
+    give, need = rng.integers(0, 4, (40, 4)), rng.integers(0, 3, (40, 5))
+    units = least_cost_units(cost, give, need)
+    for d in range(40):
+        assert (units[d] * cost[d]).sum() == pytest.approx(least_cost(cost[d], give[d], need[d]), rel=1e-12)
+
+
+def test_days_are_spread_over_tasks(spark):
+    """Neighbouring days are planned in different tasks, each of which writes a file."""
+    flows = [(date(2024, 1, 1) + timedelta(days=d), k, net) for d in range(40) for k, net in ((1, 2), (2, -2))]
+    points = spark.createDataFrame([(1, 51.5, -0.1), (2, 51.6, -0.1)], "id long, latitude double, longitude double")
+    moves = planned_moves(spark.createDataFrame(flows, "day date, station_id long, net long"), points)
+    assert moves.count() == 40 and len(moves.inputFiles()) >= 8
+
+
 def test_nothing_to_move():
     assert least_cost_units(np.ones((2, 1, 0)), np.ones((2, 1), int), np.ones((2, 0), int)).shape == (2, 1, 0)
     assert least_cost_units(np.ones((1, 1, 1)), np.zeros((1, 1), int), np.ones((1, 1), int)).sum() == 0
