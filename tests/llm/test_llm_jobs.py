@@ -78,6 +78,14 @@ def test_packing_places_every_token_once(docs, empty, texts):
     assert packing.packed_documents(empty, path).count() == 0
 
 
+def test_packing_stores_token_ids_once(docs, monkeypatch):
+    """Ids are the bulk of the data, so a second copy would double the disk that packing takes."""
+    tables = []
+    monkeypatch.setattr(packing, "stored", lambda df, store=packing.stored: tables.append(df.columns) or store(df))
+    placed = packing.packed_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 64, keep_ids=True)
+    assert placed.where("size(ids) <> length").isEmpty() and sum("ids" in columns for columns in tables) == 1
+
+
 def test_plans_use_all_pieces():
     rng = np.random.default_rng(3)
     for top, many in ((5, 1000), (100, 3), (60, 50)):

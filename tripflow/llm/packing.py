@@ -157,7 +157,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     def spread(*keys: str) -> Column:
         return F.pmod(F.xxhash64(*keys), groups("length"))
 
-    grouped = stored(pieces.withColumn("_group", spread("doc_id", "piece", "start", "ids_crc32")))
+    grouped = pieces.withColumn("_group", spread("doc_id", "piece", "start", "ids_crc32"))  # not stored: pieces may carry their ids
     per_length = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     before = grouped.groupBy("length", "_group").count().select("length", "_group", F.coalesce(F.sum("count").over(per_length), F.lit(0)).alias("_before"))
     within = Window.partitionBy("length", "_group").orderBy("doc_id", "piece", "ids_crc32")
