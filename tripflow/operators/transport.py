@@ -13,40 +13,48 @@ import numpy as np
 
 def _dealt(cost: np.ndarray, give: np.ndarray, need: np.ndarray) -> np.ndarray:
     """Units (from, to) of least total cost that move all of ``give``, which is at most the sum of ``need``."""
-    held = np.zeros(cost.shape[::-1], np.int64)  # (to, from)
-    room, prices = need.astype(np.int64), np.zeros(len(need))
+    held: list[dict[int, int]] = [{} for _ in need]  # by place, the units of each sender
+    room, prices = need.tolist(), np.zeros(len(need))
+    onward, nearer = np.empty(len(need)), np.empty(len(need), bool)
     for sender in np.flatnonzero(give).tolist():
         left = int(give[sender])
         while left:
             # What it costs to get to each place, and which sender's units make the last step there.
             reach, last = cost[sender] - prices, np.full(len(need), sender)
-            leaves, full, spent = {sender: -1}, [], []
+            leaves, full, spent, open_prices = {sender: -1}, [], [], prices.copy()
             while not room[place := int(reach.argmin())]:
+                here, price = reach.item(place), prices.item(place)
                 full.append(place)
-                spent.append(reach[place])
-                for other in np.flatnonzero(held[place]).tolist():
+                spent.append(here)
+                reach[place], open_prices[place] = np.inf, -np.inf  # no way leads there again
+                for other in sorted(held[place]):
                     if other not in leaves:
                         leaves[other] = place
-                        onward = cost[other] - prices
-                        onward += spent[-1] - onward[place]
-                        onward[full] = np.inf
-                        last[onward < reach] = other
+                        np.subtract(cost[other], open_prices, out=onward)
+                        np.add(onward, here - (cost.item(other, place) - price), out=onward)
+                        np.less(onward, reach, out=nearer)
+                        np.putmask(last, nearer, other)
                         np.minimum(reach, onward, out=reach)
-                reach[place] = np.inf
-            prices[full] += np.array(spent) - reach[place]
-            steps, most = [], min(left, int(room[place]))
+            if full:
+                prices[full] += np.array(spent) - reach[place]
+            steps, most = [], min(left, room[place])
             room_at = place
-            while (mover := int(last[place])) != sender:
+            while (mover := last.item(place)) != sender:
                 steps.append((mover, leaves[mover], place))
                 place = leaves[mover]
-                most = min(most, int(held[place, mover]))
+                most = min(most, held[place][mover])
             for mover, origin, target in steps:
-                held[origin, mover] -= most
-                held[target, mover] += most
-            held[place, sender] += most
+                held[origin][mover] -= most
+                if not held[origin][mover]:
+                    del held[origin][mover]
+                held[target][mover] = held[target].get(mover, 0) + most
+            held[place][sender] = held[place].get(sender, 0) + most
             room[room_at] -= most
             left -= most
-    return held.T
+    units = np.zeros(cost.shape, np.int64)
+    for place, senders in enumerate(held):
+        units[list(senders), place] = list(senders.values())
+    return units
 
 
 def least_cost_units(cost: np.ndarray, give: np.ndarray, need: np.ndarray) -> np.ndarray:
