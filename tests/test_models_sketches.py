@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from compare import data_dir, duckdb_frame
@@ -116,3 +117,15 @@ def test_duration_model_of_alike_rides(spark, folder):
     n, first, second = both.agg(F.count("other"), *error).first()
     assert n == single.count() == alike.count() > 0
     assert second == pytest.approx(first, rel=0.05)
+
+
+def test_grouped_rides_are_only_as_fine_as_trees_are(spark, folder, monkeypatch):
+    """The trees pass over the grouped rides many times, so these don't stay apart where no tree could part them."""
+    tables = []
+    monkeypatch.setattr(models, "stored", lambda df, store=models.stored: tables.append(store(df)) or tables[-1])
+    models.duration_model(spark, folder, max_single_rides=0)
+    rides, grouped = tables
+    numbers = [name for name in grouped.columns if name not in ("hour", "weekday", "bike_model", "rides", "label")]
+    most = grouped.agg(*(F.countDistinct(name) for name in numbers)).first()
+    assert len(numbers) == 3 and max(most) <= GBTRegressor().getMaxBins()
+    assert grouped.agg(F.sum("rides")).first()[0] == rides.where("NOT held_out").count()
