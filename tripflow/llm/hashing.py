@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -24,8 +24,12 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in runs whose texts hold about ``limit`` bytes, or one longer text."""
+    """The rows of ``batches`` in runs whose texts hold about ``limit`` bytes, or one longer text.
+
+    Arrow keeps the memory of earlier batches for itself; it is given back here, as Python workers live on after a task.
+    """
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         if not batch.num_rows:
             continue
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -36,6 +40,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             to = max(at + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +61,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES + 1)
+        size = 1 << n.bit_length()
         for k, factor in enumerate((_BASE, _INVERSE)):
             table = np.full(size, factor, np.uint64)
             table[0] = 1

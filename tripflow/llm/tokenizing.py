@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from tripflow.llm.hashing import mixed
 
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
-_CACHED_PIECES = 2_000_000
+_CACHED_PIECES = 300_000
 _PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
