@@ -6,6 +6,7 @@ as empty. Hashes have 64 bits and are the same in every process.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,21 +27,27 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in runs whose texts hold about ``limit`` bytes, or one longer text.
 
-    Arrow keeps the memory of earlier batches for itself; it is given back here, as Python workers live on after a task.
+    Python workers live on after a task, so memory no longer used is given back after each batch. Runs are copies, as
+    the last one would else hold its whole batch.
     """
     for batch in batches:
-        pa.default_memory_pool().release_unused()
-        if not batch.num_rows:
-            continue
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(lengths, dtype=np.int64)
         at = 0
         while at < len(ends):
             before = ends[at - 1] if at else 0
             to = max(at + 1, int(np.searchsorted(ends, before + limit, "right")))
-            yield batch.slice(at, to - at)
+            yield batch.take(pa.array(np.arange(at, to)))
             at = to
+        del batch
+        release_unused()
+
+
+def release_unused() -> None:
+    """Gives freed memory back to the system: Arrow's, and numpy's where the C library can (glibc keeps it otherwise)."""
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
